@@ -114,9 +114,13 @@ def cell_text(value_num: str = "value_num", value_text: str = "value_text"):
     return F.coalesce(F.col(value_num).cast("string"), F.col(value_text))
 
 
-def wide_items(spine_keys: DataFrame, long: DataFrame, names: list[tuple[int, str]]) -> DataFrame:
-    """One column per item (named), one row per spine day; null where unobserved."""
-    cells = long.select(*DK, "itemid", cell_text().alias("cell"))
+def wide_items(spine_keys: DataFrame, long: DataFrame, names: list[tuple[int, str]],
+               cell=None) -> DataFrame:
+    """One column per item (named), one row per spine day; null where unobserved.
+
+    ``cell`` is the text held per item and day (the number, else the text, by
+    default)."""
+    cells = long.select(*DK, "itemid", (cell_text() if cell is None else cell).alias("cell"))
     folded = fold_items(cells, DK, "itemid", "cell")
     wide = unfold_items(folded, DK, names)
     return spine_keys.join(wide, DK, "left")

@@ -1,18 +1,39 @@
-"""The admission-day panel: the spine plus every feature table, in a fixed order."""
+"""The admission-day panel: the spine plus every feature table, in a fixed order.
+
+Feature tables are left-joined to the spine on their own keys (the day key for
+daily tables, the admission key for per-admission summaries).  The order of
+the column groups is: spine, ICU, vancomycin, chart items, diagnoses, coded
+procedures, DRG, transfers, services, prescriptions, pharmacy, medication
+administrations, ingredients, inputs, ICU procedures, microbiology, datetime
+items, output items, provider orders, other labs.
+
+Tables a site does not have are simply left out: ``extra`` maps the optional
+event tables (``services``, ``pharmacy``, ``emar``, ``ingredientevents``,
+``inputevents``, ``procedureevents``, ``microbiologyevents``,
+``datetimeevents``, ``outputevents``, ``poe``) to raw DataFrames.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from careday.keys import AK, DK
 from careday.operators.assemble import Part, assemble_wide
 from careday.operators.spine import day_spine
-from careday.plans.chart import chart_item_daily, chart_item_feature_names, collect_names, wide_items
+from careday.plans.chart import (cell_text, chart_item_daily, chart_item_feature_names, collect_names,
+                                 wide_items)
 from careday.plans.codes import diagnoses_by_admission, drg_by_admission, procedures_by_day
 from careday.plans.common import anchor, bounds, table
+from careday.plans.items import (datetime_items_by_day, feature_names_for, output_items_by_day)
 from careday.plans.labs import other_labs_by_day, vanco_by_day
-from careday.plans.medications import prescriptions_by_day
-from careday.plans.stays import icu_by_day, transfers_by_day
+from careday.plans.medications import (emar_by_day, ingredients_by_day, inputs_by_day, pharmacy_by_day,
+                                       prescriptions_by_day, procedure_events_by_day, provider_orders_by_day)
+from careday.plans.microbiology import microbiology_by_day
+from careday.plans.stays import icu_by_day, services_by_day, transfers_by_day
+
+OPTIONAL_SOURCES = ("services", "pharmacy", "emar", "ingredientevents", "inputevents", "procedureevents",
+                    "microbiologyevents", "datetimeevents", "outputevents", "poe")
 
 
 def admission_day_panel_from(spine: DataFrame, parts: list[Part]) -> DataFrame:
@@ -20,30 +41,64 @@ def admission_day_panel_from(spine: DataFrame, parts: list[Part]) -> DataFrame:
     return assemble_wide(spine, parts, base_columns=spine.columns)
 
 
-def panel_parts(spark: SparkSession, data_dir: str) -> list[Part]:
-    """Feature tables computable from the raw tables, in panel order."""
+def panel_parts(spark: SparkSession, data_dir: str, extra: dict[str, DataFrame] | None = None) -> list[Part]:
+    """Feature tables in panel order; optional sources only when given."""
+    extra = dict(extra or {})
+    unknown = set(extra) - set(OPTIONAL_SOURCES)
+    if unknown:
+        raise ValueError(f"unknown panel sources: {', '.join(sorted(unknown))}")
     b = bounds(spark, data_dir)
     a = anchor(spark, data_dir)
-    adm = table(spark, data_dir, "admissions")
-    keys = day_spine(adm).select(*DK)
+    keys = day_spine(table(spark, data_dir, "admissions")).select(*DK)
+    d_items = table(spark, data_dir, "d_items")
+
+    def daily(name: str, frame: DataFrame) -> Part:
+        return Part(name, frame, DK)
+
     names = collect_names(chart_item_feature_names(spark, data_dir))
-    chart = wide_items(keys, chart_item_daily(spark, data_dir), names)
-    return [
-        Part("icu_daily", icu_by_day(b, table(spark, data_dir, "icustays")), DK),
-        Part("vanco_daily", vanco_by_day(b, table(spark, data_dir, "labevents")), DK),
-        Part("chart_daily_wide", chart, DK),
+    parts = [
+        daily("icu_daily", icu_by_day(b, table(spark, data_dir, "icustays"))),
+        daily("vanco_daily", vanco_by_day(b, table(spark, data_dir, "labevents"))),
+        daily("chart_daily_wide", wide_items(keys, chart_item_daily(spark, data_dir), names)),
         Part("diagnoses_summary", diagnoses_by_admission(a, table(spark, data_dir, "diagnoses_icd"),
                                                          table(spark, data_dir, "d_icd_diagnoses")), AK),
-        Part("procedures_daily", procedures_by_day(keys, b, table(spark, data_dir, "procedures_icd"),
-                                                   table(spark, data_dir, "d_icd_procedures")), DK),
+        daily("procedures_daily", procedures_by_day(keys, b, table(spark, data_dir, "procedures_icd"),
+                                                    table(spark, data_dir, "d_icd_procedures"))),
         Part("drg_summary", drg_by_admission(a, table(spark, data_dir, "drgcodes")), AK),
-        Part("transfers_daily", transfers_by_day(b, table(spark, data_dir, "transfers")), DK),
-        Part("prescriptions_daily", prescriptions_by_day(b, table(spark, data_dir, "prescriptions")), DK),
-        Part("other_labs_daily", other_labs_by_day(b, table(spark, data_dir, "labevents")), DK),
+        daily("transfers_daily", transfers_by_day(b, table(spark, data_dir, "transfers"))),
     ]
+    if "services" in extra:
+        parts.append(daily("services_daily", services_by_day(b, extra["services"])))
+    parts.append(daily("prescriptions_daily", prescriptions_by_day(b, table(spark, data_dir, "prescriptions"))))
+    simple = [("pharmacy", "pharmacy_daily", pharmacy_by_day), ("emar", "emar_daily", emar_by_day),
+              ("ingredientevents", "ingredients_daily", ingredients_by_day),
+              ("inputevents", "inputs_daily", inputs_by_day),
+              ("procedureevents", "procedure_events_daily", procedure_events_by_day),
+              ("microbiologyevents", "microbiology_daily", microbiology_by_day)]
+    for source, name, build in simple:
+        if source in extra:
+            parts.append(daily(name, build(b, extra[source])))
+    if "datetimeevents" in extra:
+        dt_names = collect_names(feature_names_for(d_items, "datetimeevents", "datetimeevents_"))
+        long = datetime_items_by_day(b, extra["datetimeevents"], d_items)
+        parts.append(daily("datetime_items_daily", wide_items(keys, long, dt_names, F.col("value_text"))))
+    if "outputevents" in extra:
+        out_names = collect_names(feature_names_for(d_items, "outputevents", "outputevents_"))
+        long = output_items_by_day(b, extra["outputevents"], d_items)
+        parts.append(daily("output_items_daily", wide_items(keys, long, out_names, cell_text())))
+    if "poe" in extra:
+        parts.append(daily("provider_orders_daily", provider_orders_by_day(b, extra["poe"])))
+    parts.append(daily("other_labs_daily", other_labs_by_day(b, table(spark, data_dir, "labevents"))))
+    return parts
+
+
+def admission_day_panel_with(spark: SparkSession, data_dir: str,
+                             extra: dict[str, DataFrame] | None = None) -> DataFrame:
+    """The wide table from the tables in ``data_dir`` plus optional event tables."""
+    spine = day_spine(table(spark, data_dir, "admissions"))
+    return admission_day_panel_from(spine, panel_parts(spark, data_dir, extra))
 
 
 def admission_day_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table: one row per spine day, spine attributes then features."""
-    spine = day_spine(table(spark, data_dir, "admissions"))
-    return admission_day_panel_from(spine, panel_parts(spark, data_dir))
+    return admission_day_panel_with(spark, data_dir)

@@ -9,7 +9,9 @@ by key into a ``KeyedStore``; a replayed micro-batch rewrites its own batch
 partition with the same rows, so the sink is idempotent.
 
 State is one row per admission day (and item), the size of the output itself;
-on a cluster use the RocksDB state store provider for large state.
+on a cluster use the RocksDB state store provider for large state.  The
+admission bounds are broadcast only when their row count is within the
+broadcast bound; beyond it the stream-static join shuffles.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql.types import StructType
 from careday.functions.text import day_index
 from careday.keys import AK, DK, SRC
 from careday.operators import rollup as R
+from careday.operators.codes import bounded_broadcast
 from careday.sources.store import KeyedStore
 from careday.sources.tables import file_order
 
@@ -44,7 +47,7 @@ def read_event_stream(spark: SparkSession, path: str, schema: StructType,
 
 def placed_stream(events: DataFrame, bounds: DataFrame, time: F.Column) -> DataFrame:
     """Stream rows of known admissions with their day index, late days dropped."""
-    j = events.join(F.broadcast(bounds), AK, "inner")
+    j = events.join(bounded_broadcast(bounds), AK, "inner")
     j = j.withColumn("day_index", day_index(F.to_date(time), F.col("admit_date")))
     return j.where(F.col("day_index") <= F.col("last_day")).drop("admit_date", "last_day")
 
@@ -73,3 +76,50 @@ def run_daily_stream(events: DataFrame, bounds: DataFrame, time: F.Column, measu
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return store
+
+
+def lab_daily_stream_from(spark: SparkSession, events_path: str, bounds: DataFrame, folder: str) -> DataFrame:
+    """Pooled daily lab features over a stream of lab result files.
+
+    "Last" values follow chart time (null times last), ties by labevent_id, so
+    the result does not depend on how rows are split into files."""
+    from careday.plans.labs import lab_measures
+    from careday.sources.schemas import SCHEMAS
+    events = read_event_stream(spark, events_path, SCHEMAS["labevents"])
+    measures = lab_measures(tie="labevent_id")
+    store = run_daily_stream(events, bounds, F.col("charttime"), measures, f"{folder}/store",
+                             f"{folder}/checkpoint")
+    return store.read().select(*DK, *[n for m in measures for n, _ in m.outputs])
+
+
+def chart_item_daily_stream_from(spark: SparkSession, events_path: str, bounds: DataFrame, d_items: DataFrame,
+                                 folder: str) -> DataFrame:
+    """Chart item day values (every chart item of the dictionary) over a stream
+    of chart files: the greatest number, else the last charted text."""
+    from careday.plans.chart import dictionary_slice, finish_item_values, item_value_measures
+    from careday.sources.schemas import SCHEMAS
+    items = bounded_broadcast(dictionary_slice(d_items, "chartevents"))
+    events = read_event_stream(spark, events_path, SCHEMAS["chartevents"]).join(items, "itemid", "left_semi")
+    keys = DK + ["itemid"]
+    store = run_daily_stream(events, bounds, F.col("charttime"), item_value_measures(), f"{folder}/store",
+                             f"{folder}/checkpoint", extra_keys=["itemid"],
+                             finish=lambda agg: finish_item_values(agg, keys))
+    return store.read().select(*keys, "value_num", "value_text")
+
+
+def lab_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lab results table of ``data_dir`` read as a stream into day features."""
+    from careday.plans.common import bounds
+    from careday.session import job_folder
+    from careday.sources.tables import table_path
+    return lab_daily_stream_from(spark, table_path(data_dir, "labevents"), bounds(spark, data_dir),
+                                 job_folder(spark, "lab_daily_stream"))
+
+
+def chart_item_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart table of ``data_dir`` read as a stream into item day values."""
+    from careday.plans.common import bounds, table
+    from careday.session import job_folder
+    from careday.sources.tables import table_path
+    return chart_item_daily_stream_from(spark, table_path(data_dir, "chartevents"), bounds(spark, data_dir),
+                                        table(spark, data_dir, "d_items"), job_folder(spark, "chart_item_daily_stream"))
