@@ -18,13 +18,21 @@ from careday.keys import SRC
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+_FITS: dict[tuple[int, int, int], bool] = {}
+
+
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast when the dimension has at most ``max_rows`` rows.
 
-    Beyond the bound the join is left to the planner (a shuffle join).
+    The row count is checked with a small job (at most ``max_rows + 1`` rows
+    are counted); beyond the bound the join is left to the planner, which
+    shuffles both sides.  The outcome is remembered per session and plan, so a
+    dictionary used by several feature tables is counted once.
     """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    key = (id(dim.sparkSession), dim.semanticHash(), max_rows)
+    if key not in _FITS:
+        _FITS[key] = dim.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(dim) if _FITS[key] else dim
 
 
 def last_per_key(dictionary: DataFrame, keys: list[str], value: str, order: str = SRC) -> DataFrame:

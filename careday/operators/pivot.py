@@ -18,10 +18,17 @@ def fold_items(long: DataFrame, keys: list[str], item: str, value: str) -> DataF
         F.map_from_entries(F.collect_list(F.struct(F.col(item), F.col(value)))).alias("_items"))
 
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def unfold_items(folded: DataFrame, keys: list[str], names: list[tuple[int, str]]) -> DataFrame:
-    """One column per (item id, column name), null where the day lacks the item."""
-    cols = [F.col("_items").getItem(F.lit(i)).alias(n) for i, n in names]
-    return folded.select(*keys, *cols)
+    """One column per (item id, column name), null where the day lacks the item.
+
+    Written as one projection of SQL expressions: building thousands of
+    Column objects one by one costs a driver round trip each."""
+    cols = [f"_items[{int(i)}L] AS {_quote(n)}" for i, n in names]
+    return folded.selectExpr(*[_quote(k) for k in keys], *cols)
 
 
 def pad_item_columns(df: DataFrame, names: list[str], dtype: str = "string") -> DataFrame:

@@ -35,20 +35,22 @@ def prescription_measures() -> list[R.Measure]:
     ]
 
 
-PRESCRIPTION_TIME = first_time("starttime", "stoptime")
+def prescription_time():
+    """Starttime, else stoptime."""
+    return first_time("starttime", "stoptime")
 
 
 def prescriptions_by_day(bounds_df: DataFrame, rx: DataFrame) -> DataFrame:
     """Per admission day of starttime (else stoptime): order count, first start,
     last stop, last drug and route, and the largest dose, strength and doses
     per 24 hours parsed from their text."""
-    return R.rollup_by_day(rx, bounds_df, PRESCRIPTION_TIME, prescription_measures())
+    return R.rollup_by_day(rx, bounds_df, prescription_time(), prescription_measures())
 
 
 def prescription_partials(bounds_df: DataFrame, rx: DataFrame) -> DataFrame:
     """Per admission day, the unfinished aggregate buffers of one batch."""
     m = prescription_measures()
-    dated = rx.withColumn("event_date", F.to_date(PRESCRIPTION_TIME))
+    dated = rx.withColumn("event_date", F.to_date(prescription_time()))
     partial = R.partial_aggregate(dated, AK + ["event_date"], m)
     return R.place_on_days(partial, bounds_df).groupBy(*DK).agg(*R.merge_columns(m))
 
@@ -115,7 +117,9 @@ def provider_orders_by_day(bounds_df: DataFrame, poe: DataFrame) -> DataFrame:
     return R.rollup_by_day(p, bounds_df, F.col("ordertime"), measures)
 
 
-INFUSION_TIME = first_time("starttime", "storetime", "endtime")
+def infusion_time():
+    """Starttime, else storetime, else endtime; infusions count on their start day only."""
+    return first_time("starttime", "storetime", "endtime")
 
 
 def ingredients_by_day(bounds_df: DataFrame, events: DataFrame) -> DataFrame:
@@ -127,7 +131,7 @@ def ingredients_by_day(bounds_df: DataFrame, events: DataFrame) -> DataFrame:
         R.last_row_value("ing_last_itemid", F.col("itemid"), order),
         R.last_non_null("ing_last_status", F.col("statusdescription"), order),
     ]
-    return R.rollup_by_day(events, bounds_df, INFUSION_TIME, measures)
+    return R.rollup_by_day(events, bounds_df, infusion_time(), measures)
 
 
 def inputs_by_day(bounds_df: DataFrame, events: DataFrame) -> DataFrame:
@@ -140,7 +144,7 @@ def inputs_by_day(bounds_df: DataFrame, events: DataFrame) -> DataFrame:
         R.last_row_value("input_last_ordercat", F.col("ordercategoryname"), order),
         R.last_non_null("input_last_status", F.col("statusdescription"), order),
     ]
-    return R.rollup_by_day(events, bounds_df, INFUSION_TIME, measures)
+    return R.rollup_by_day(events, bounds_df, infusion_time(), measures)
 
 
 def procedure_events_by_day(bounds_df: DataFrame, events: DataFrame) -> DataFrame:
@@ -152,7 +156,7 @@ def procedure_events_by_day(bounds_df: DataFrame, events: DataFrame) -> DataFram
         R.last_row_value("proc_last_location", F.col("location"), order),
         R.last_non_null("proc_last_category", F.col("ordercategoryname"), order),
     ]
-    return R.rollup_by_day(events, bounds_df, INFUSION_TIME, measures)
+    return R.rollup_by_day(events, bounds_df, infusion_time(), measures)
 
 
 def prescriptions_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from careday.keys import AK, DK
 from careday.operators.assemble import Part, assemble_wide
 from careday.operators.spine import day_spine
 from careday.plans.chart import (cell_text, chart_item_daily, chart_item_feature_names, collect_names,
-                                 wide_items)
+                                 item_cells)
 from careday.plans.codes import diagnoses_by_admission, drg_by_admission, procedures_by_day
 from careday.plans.common import anchor, bounds, table
 from careday.plans.items import (datetime_items_by_day, feature_names_for, output_items_by_day)
@@ -59,7 +59,7 @@ def panel_parts(spark: SparkSession, data_dir: str, extra: dict[str, DataFrame]
     parts = [
         daily("icu_daily", icu_by_day(b, table(spark, data_dir, "icustays"))),
         daily("vanco_daily", vanco_by_day(b, table(spark, data_dir, "labevents"))),
-        daily("chart_daily_wide", wide_items(keys, chart_item_daily(spark, data_dir), names)),
+        Part("chart_daily_wide", item_cells(chart_item_daily(spark, data_dir)), DK, names),
         Part("diagnoses_summary", diagnoses_by_admission(a, table(spark, data_dir, "diagnoses_icd"),
                                                          table(spark, data_dir, "d_icd_diagnoses")), AK),
         daily("procedures_daily", procedures_by_day(keys, b, table(spark, data_dir, "procedures_icd"),
@@ -81,11 +81,11 @@ def panel_parts(spark: SparkSession, data_dir: str, extra: dict[str, DataFrame]
     if "datetimeevents" in extra:
         dt_names = collect_names(feature_names_for(d_items, "datetimeevents", "datetimeevents_"))
         long = datetime_items_by_day(b, extra["datetimeevents"], d_items)
-        parts.append(daily("datetime_items_daily", wide_items(keys, long, dt_names, F.col("value_text"))))
+        parts.append(Part("datetime_items_daily", item_cells(long, F.col("value_text")), DK, dt_names))
     if "outputevents" in extra:
         out_names = collect_names(feature_names_for(d_items, "outputevents", "outputevents_"))
         long = output_items_by_day(b, extra["outputevents"], d_items)
-        parts.append(daily("output_items_daily", wide_items(keys, long, out_names, cell_text())))
+        parts.append(Part("output_items_daily", item_cells(long, cell_text()), DK, out_names))
     if "poe" in extra:
         parts.append(daily("provider_orders_daily", provider_orders_by_day(b, extra["poe"])))
     parts.append(daily("other_labs_daily", other_labs_by_day(b, table(spark, data_dir, "labevents"))))
