@@ -53,3 +53,21 @@ def assert_same(df, con, sql: str) -> None:
     assert not only_got and not only_want, (
         f"{sum(only_got.values())} rows only in Spark, e.g. {list(only_got)[:3]}; "
         f"{sum(only_want.values())} rows only in SQL, e.g. {list(only_want)[:3]}")
+
+
+def frame(spark, table: str, rows: list[dict]):
+    """A raw table built from dicts (missing columns null), with file order
+    following the list order."""
+    from pyspark.sql import functions as F
+    from careday.keys import SRC
+    from careday.sources.schemas import SCHEMAS
+    schema = SCHEMAS[table]
+    data = [tuple(r.get(f.name) for f in schema.fields) + (i,) for i, r in enumerate(rows)]
+    from pyspark.sql.types import LongType, StructField, StructType
+    full = StructType(list(schema.fields) + [StructField("_pos", LongType())])
+    df = spark.createDataFrame(data, full)
+    return df.withColumn(SRC, F.struct(F.lit("made-up").alias("file"), F.col("_pos").alias("row"))).drop("_pos")
+
+
+def ts(text: str):
+    return dt.datetime.fromisoformat(text)
