@@ -12,7 +12,7 @@ settled by one aggregate per base name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -31,22 +31,21 @@ def strip_space(c: Column) -> Column:
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
-def base_name(label: Column, abbreviation: Column, itemid: Column) -> Column:
-    abbr = strip_space(abbreviation)
-    lab = strip_space(label)
-    chosen = F.when(F.coalesce(abbr, F.lit("")) != "", abbr).otherwise(F.coalesce(lab, F.lit("")))
-    name = sanitize(chosen)
-    return F.when(name != "", name).otherwise(F.concat(F.lit("item_"), itemid.cast("string")))
-
-
 def item_feature_names(items: DataFrame, prefix: str) -> DataFrame:
-    """(itemid, feature_name) for dictionary rows ``itemid, label, abbreviation``."""
-    based = items.select("itemid", base_name(F.col("label"), F.col("abbreviation"), F.col("itemid")).alias("base"))
-    owners = based.groupBy("base").agg(F.min("itemid").alias("owner"))
-    named = based.join(owners, "base").select(
-        "itemid",
-        F.when(F.col("itemid") == F.col("owner"), F.col("base"))
-        .otherwise(F.concat(F.col("base"), F.lit("__"), F.col("itemid").cast("string"))).alias("name"))
+    """(itemid, feature_name) for dictionary rows ``itemid, label, abbreviation``.
+
+    Each step is its own projection, so no cleaning expression is evaluated
+    twice; the first item of each base name keeps it (a window over the
+    dictionary, whose size is fixed)."""
+    trimmed = items.select("itemid", strip_space(F.col("abbreviation")).alias("_a"),
+                           strip_space(F.col("label")).alias("_l"))
+    chosen = trimmed.select("itemid", sanitize(F.when(F.coalesce(F.col("_a"), F.lit("")) != "", F.col("_a"))
+                                               .otherwise(F.coalesce(F.col("_l"), F.lit("")))).alias("_s"))
+    based = chosen.select("itemid", F.when(F.col("_s") != "", F.col("_s"))
+                          .otherwise(F.concat(F.lit("item_"), F.col("itemid").cast("string"))).alias("base"))
+    first = F.row_number().over(Window.partitionBy("base").orderBy("itemid")) == 1
+    named = based.select("itemid", F.when(first, F.col("base"))
+                         .otherwise(F.concat(F.col("base"), F.lit("__"), F.col("itemid").cast("string"))).alias("name"))
     return named.select("itemid", F.concat(F.lit(prefix), F.col("name")).alias("feature_name"))
 
 

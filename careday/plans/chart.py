@@ -136,20 +136,25 @@ def collect_names(names: DataFrame) -> list[tuple[int, str]]:
     Spark resolves column names ignoring case, so a name equal to an earlier
     one apart from case (``pH`` and ``PH``) gets ``__<itemid>`` appended."""
     out, seen = [], set()
-    for r in names.orderBy("itemid").collect():
-        name = r["feature_name"]
+    for itemid, name in sorted((r["itemid"], r["feature_name"]) for r in names.collect()):
         if name.lower() in seen:
-            name = f"{name}__{r['itemid']}"
+            name = f"{name}__{itemid}"
         seen.add(name.lower())
-        out.append((r["itemid"], name))
+        out.append((itemid, name))
     return out
 
 
+def named_items(spark: SparkSession, names: list[tuple[int, str]]) -> DataFrame:
+    """The item ids of a collected name list, as a small local table."""
+    return spark.createDataFrame([(int(i),) for i, _ in names], "itemid long")
+
+
 def chart_daily_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per spine day, one ``chartevents_<name>`` column per kept chart item."""
     from careday.operators.spine import day_spine, spine_keys
     names = collect_names(chart_item_feature_names(spark, data_dir))
-    long = chart_item_daily(spark, data_dir)
+    long = chart_items_by_day(bounds(spark, data_dir), table(spark, data_dir, "chartevents"),
+                              named_items(spark, names))
     keys = spine_keys(day_spine(table(spark, data_dir, "admissions")))
     return wide_items(keys, long, names)
 

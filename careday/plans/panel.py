@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from careday.keys import AK, DK
 from careday.operators.assemble import Part, assemble_wide
 from careday.operators.spine import day_spine
-from careday.plans.chart import (cell_text, chart_item_daily, chart_item_feature_names, collect_names,
-                                 item_cells)
+from careday.plans.chart import (cell_text, chart_item_feature_names, chart_items_by_day, collect_names,
+                                 item_cells, named_items)
 from careday.plans.codes import diagnoses_by_admission, drg_by_admission, procedures_by_day
 from careday.plans.common import anchor, bounds, table
 from careday.plans.items import (datetime_items_by_day, feature_names_for, output_items_by_day)
@@ -59,7 +59,8 @@ def panel_parts(spark: SparkSession, data_dir: str, extra: dict[str, DataFrame]
     parts = [
         daily("icu_daily", icu_by_day(b, table(spark, data_dir, "icustays"))),
         daily("vanco_daily", vanco_by_day(b, table(spark, data_dir, "labevents"))),
-        Part("chart_daily_wide", item_cells(chart_item_daily(spark, data_dir)), DK, names),
+        Part("chart_daily_wide", item_cells(chart_items_by_day(b, table(spark, data_dir, "chartevents"),
+                                                               named_items(spark, names))), DK, names),
         Part("diagnoses_summary", diagnoses_by_admission(a, table(spark, data_dir, "diagnoses_icd"),
                                                          table(spark, data_dir, "d_icd_diagnoses")), AK),
         daily("procedures_daily", procedures_by_day(keys, b, table(spark, data_dir, "procedures_icd"),
