@@ -114,18 +114,19 @@ def cell_text(value_num: str = "value_num", value_text: str = "value_text"):
     return F.coalesce(F.col(value_num).cast("string"), F.col(value_text))
 
 
-def item_cells(long: DataFrame, cell=None) -> DataFrame:
-    """Per day key, one map item id -> cell text (the number, else the text, by default)."""
+def item_cells(long: DataFrame, names: list[tuple[int, str]], cell=None) -> DataFrame:
+    """Per day key, the sorted sparse array of (column position, cell text) for
+    the named items; the cell is the number, else the text, by default."""
     cells = long.select(*DK, "itemid", (cell_text() if cell is None else cell).alias("cell"))
-    return fold_items(cells, DK, "itemid", "cell")
+    return fold_items(cells, DK, "itemid", "cell", names)
 
 
 def wide_items(spine_keys: DataFrame, long: DataFrame, names: list[tuple[int, str]],
                cell=None) -> DataFrame:
     """One column per item (named), one row per spine day; null where unobserved.
 
-    The compact per-day map is joined to the spine first and flattened last."""
-    joined = spine_keys.join(item_cells(long, cell), DK, "left")
+    The compact per-day array is joined to the spine first and flattened last."""
+    joined = spine_keys.join(item_cells(long, names, cell), DK, "left")
     return unfold_items(joined, DK, names)
 
 

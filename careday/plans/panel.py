@@ -32,6 +32,9 @@ from careday.plans.medications import (emar_by_day, ingredients_by_day, inputs_b
 from careday.plans.microbiology import microbiology_by_day
 from careday.plans.stays import icu_by_day, services_by_day, transfers_by_day
 
+# Feature tables written at the same time when staging; Spark runs their jobs side by side.
+STAGING_JOBS = 8
+
 OPTIONAL_SOURCES = ("services", "pharmacy", "emar", "ingredientevents", "inputevents", "procedureevents",
                     "microbiologyevents", "datetimeevents", "outputevents", "poe")
 
@@ -60,7 +63,7 @@ def panel_parts(spark: SparkSession, data_dir: str, extra: dict[str, DataFrame]
         daily("icu_daily", icu_by_day(b, table(spark, data_dir, "icustays"))),
         daily("vanco_daily", vanco_by_day(b, table(spark, data_dir, "labevents"))),
         Part("chart_daily_wide", item_cells(chart_items_by_day(b, table(spark, data_dir, "chartevents"),
-                                                               named_items(spark, names))), DK, names),
+                                                               named_items(spark, names)), names), DK, names),
         Part("diagnoses_summary", diagnoses_by_admission(a, table(spark, data_dir, "diagnoses_icd"),
                                                          table(spark, data_dir, "d_icd_diagnoses")), AK),
         daily("procedures_daily", procedures_by_day(keys, b, table(spark, data_dir, "procedures_icd"),
@@ -82,24 +85,53 @@ def panel_parts(spark: SparkSession, data_dir: str, extra: dict[str, DataFrame]
     if "datetimeevents" in extra:
         dt_names = collect_names(feature_names_for(d_items, "datetimeevents", "datetimeevents_"))
         long = datetime_items_by_day(b, extra["datetimeevents"], d_items)
-        parts.append(Part("datetime_items_daily", item_cells(long, F.col("value_text")), DK, dt_names))
+        parts.append(Part("datetime_items_daily", item_cells(long, dt_names, F.col("value_text")), DK, dt_names))
     if "outputevents" in extra:
         out_names = collect_names(feature_names_for(d_items, "outputevents", "outputevents_"))
         long = output_items_by_day(b, extra["outputevents"], d_items)
-        parts.append(Part("output_items_daily", item_cells(long, cell_text()), DK, out_names))
+        parts.append(Part("output_items_daily", item_cells(long, out_names, cell_text()), DK, out_names))
     if "poe" in extra:
         parts.append(daily("provider_orders_daily", provider_orders_by_day(b, extra["poe"])))
     parts.append(daily("other_labs_daily", other_labs_by_day(b, table(spark, data_dir, "labevents"))))
     return parts
 
 
-def admission_day_panel_with(spark: SparkSession, data_dir: str,
-                             extra: dict[str, DataFrame] | None = None) -> DataFrame:
-    """The wide table from the tables in ``data_dir`` plus optional event tables."""
+def stage_parts(spark: SparkSession, parts: list[Part], folder: str) -> list[Part]:
+    """Write every feature table to ``folder`` and read it back.
+
+    This cuts the lineage before the wide assembly: a lost executor during the
+    joins recomputes them from the stored feature tables, not every feature
+    from the raw events, and the assembly plan stays small.  Each table is
+    replaced whole, so a rerun after a stop rewrites it instead of adding to it.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    paths = [f"{folder}/{k:02d}_{part.name}" for k, part in enumerate(parts)]
+
+    def write(k: int) -> None:
+        parts[k].frame.write.mode("overwrite").parquet(paths[k])
+
+    with ThreadPoolExecutor(max_workers=STAGING_JOBS) as pool:
+        list(pool.map(write, range(len(parts))))
+    return [Part(p.name, spark.read.parquet(path), p.keys, p.items) for p, path in zip(parts, paths)]
+
+
+def admission_day_panel_with(spark: SparkSession, data_dir: str, extra: dict[str, DataFrame] | None = None,
+                             staging: str | None = None) -> DataFrame:
+    """The wide table from the tables in ``data_dir`` plus optional event tables.
+
+    With ``staging`` (a folder on shared storage), the feature tables are
+    stored there before they are joined (see ``stage_parts``)."""
     spine = day_spine(table(spark, data_dir, "admissions"))
-    return admission_day_panel_from(spine, panel_parts(spark, data_dir, extra))
+    parts = panel_parts(spark, data_dir, extra)
+    if staging:
+        parts = stage_parts(spark, parts, staging)
+    return admission_day_panel_from(spine, parts)
 
 
 def admission_day_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide table: one row per spine day, spine attributes then features."""
-    return admission_day_panel_with(spark, data_dir)
+    """The wide table: one row per spine day, spine attributes then features.
+
+    Feature tables are staged under the session's checkpoint folder first."""
+    from careday.session import job_folder
+    return admission_day_panel_with(spark, data_dir, staging=f"{job_folder(spark, 'admission_day_panel')}/parts")

@@ -75,4 +75,16 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 def test_item_values_are_combined_before_the_shuffle(spark, sf001):
     text = plan_text(chart.chart_item_daily(spark, sf001))
     assert "partial_" in text or "SortAggregate" in text
-    assert F is not None
+
+
+def test_wide_chart_table_holds_exactly_the_long_values(spark, sf001):
+    names = chart.collect_names(chart.chart_item_feature_names(spark, sf001))
+    wide = chart.chart_daily_wide(spark, sf001)
+    assert wide.columns == DK + [n for _, n in names]
+    stack = ", ".join(f"{i}L, `{n}`" for i, n in names)
+    melted = (wide.selectExpr(*DK, f"stack({len(names)}, {stack}) AS (itemid, cell)")
+              .where(F.col("cell").isNotNull()))
+    long = (chart.chart_item_daily(spark, sf001).select(*DK, "itemid", chart.cell_text().alias("cell"))
+            .where(F.col("cell").isNotNull()))
+    assert melted.exceptAll(long).count() == 0 and long.exceptAll(melted).count() == 0
+    assert wide.count() == day_spine(table(spark, sf001, "admissions")).count()
