@@ -29,10 +29,15 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     shuffles both sides.  The outcome is remembered per session and plan, so a
     dictionary used by several feature tables is counted once.
     """
+    return F.broadcast(dim) if broadcast_fits(dim, max_rows) else dim
+
+
+def broadcast_fits(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether the table has at most ``max_rows`` rows (counted once per session and plan)."""
     key = (id(dim.sparkSession), dim.semanticHash(), max_rows)
     if key not in _FITS:
         _FITS[key] = dim.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(dim) if _FITS[key] else dim
+    return _FITS[key]
 
 
 def last_per_key(dictionary: DataFrame, keys: list[str], value: str, order: str = SRC) -> DataFrame:

@@ -180,9 +180,19 @@ def rollup_by_day(events: DataFrame, bounds: DataFrame, time: Column, measures:
     null or negative giving 0.  Events of unknown admissions and events past the
     admission's last spine day are dropped.  ``bounds`` has AK, admit_date,
     last_day.
+
+    When the bounds pass the broadcast row-count check, every event is placed on
+    its day inside the scan (a broadcast hash join, no shuffle) and one
+    aggregate per day runs, combined map-side before its single shuffle.
+    Beyond the bound, events are first aggregated per (admission, event date),
+    so only those partials are shuffled to meet the bounds, and merged per day.
     """
+    from careday.operators.codes import broadcast_fits
     extra = list(extra_keys or [])
     dated = events.withColumn("event_date", F.to_date(time))
+    if broadcast_fits(bounds):
+        placed = place_on_days(dated, F.broadcast(bounds))
+        return aggregate(placed, AK + ["day_index"] + extra, measures)
     partial = partial_aggregate(dated, AK + ["event_date"] + extra, measures)
     placed = place_on_days(partial, bounds)
     return merge_partials(placed, AK + ["day_index"] + extra, measures)

@@ -20,7 +20,7 @@ from careday.operators import rollup as R
 from careday.operators.codes import bounded_broadcast
 from careday.operators.pivot import fold_items, unfold_items
 from careday.operators.ranking import global_rank
-from careday.plans.common import bounds, table
+from careday.plans.common import bounds, raw, table
 
 SPARSE_BELOW = 0.5
 
@@ -78,35 +78,35 @@ def chart_items_by_day(bounds_df: DataFrame, events: DataFrame, items: DataFrame
 
 
 def chart_item_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return item_missingness(table(spark, data_dir, "chartevents"))
+    return item_missingness(raw(spark, data_dir, "chartevents"))
 
 
 def chart_sparse_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sparse_items(item_missingness(table(spark, data_dir, "chartevents")))
+    return sparse_items(item_missingness(raw(spark, data_dir, "chartevents")))
 
 
 def chart_missingness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item profile ranked from best to worst filled (ties by item id)."""
-    m = item_missingness(table(spark, data_dir, "chartevents"))
+    m = item_missingness(raw(spark, data_dir, "chartevents"))
     ranked = global_rank(m, [F.col("present_fraction").desc(), F.col("itemid").asc()], "rank")
     return ranked.select("rank", "itemid", "total_count", "present_count", "missing_count", "present_fraction")
 
 
 def chart_item_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     events = table(spark, data_dir, "chartevents")
-    items = kept_chart_items(table(spark, data_dir, "d_items"), events)
+    items = kept_chart_items(raw(spark, data_dir, "d_items"), raw(spark, data_dir, "chartevents"))
     return chart_items_by_day(bounds(spark, data_dir), events, items)
 
 
 def chart_item_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = table(spark, data_dir, "chartevents")
-    d_items = table(spark, data_dir, "d_items")
+    events = raw(spark, data_dir, "chartevents")
+    d_items = raw(spark, data_dir, "d_items")
     items = kept_chart_items(d_items, events).join(d_items.select("itemid", "label", "abbreviation"), "itemid")
     return item_feature_names(items, "chartevents_")
 
 
 def item_dictionary_slice(spark: SparkSession, data_dir: str, linksto: str = "chartevents") -> DataFrame:
-    return dictionary_slice(table(spark, data_dir, "d_items"), linksto)
+    return dictionary_slice(raw(spark, data_dir, "d_items"), linksto)
 
 
 def cell_text(value_num: str = "value_num", value_text: str = "value_text"):
@@ -162,7 +162,7 @@ def chart_daily_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_head_sample(spark: SparkSession, data_dir: str, itemid: int = 300101, n: int = 20) -> DataFrame:
     """The first ``n`` observations of one item by chart time."""
-    ev = table(spark, data_dir, "chartevents").drop("src_order")
+    ev = raw(spark, data_dir, "chartevents").drop("src_order")
     ev = ev.where((F.col("itemid") == itemid) & F.col("charttime").isNotNull())
     order = [F.col(c).asc_nulls_last() for c in
              ("charttime", "storetime", "subject_id", "hadm_id", "value", "valuenum")]
@@ -178,7 +178,7 @@ def busiest_admission(events: DataFrame) -> int | None:
 
 def admission_events_extract(spark: SparkSession, data_dir: str, hadm_id: int | None = None) -> DataFrame:
     """Every chart row of one admission, unchanged; the busiest one by default."""
-    ev = table(spark, data_dir, "chartevents").drop("src_order")
+    ev = raw(spark, data_dir, "chartevents").drop("src_order")
     if hadm_id is None:
         hadm_id = busiest_admission(ev)
     return ev.where(F.col("hadm_id") == F.lit(hadm_id).cast("long"))
@@ -186,7 +186,7 @@ def admission_events_extract(spark: SparkSession, data_dir: str, hadm_id: int |
 
 def sparse_item_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, dropped and kept by the sparse item filter, and items dropped."""
-    m = item_missingness(table(spark, data_dir, "chartevents"))
+    m = item_missingness(raw(spark, data_dir, "chartevents"))
     sparse = F.col("present_fraction") < SPARSE_BELOW
     agg = m.agg(F.sum("total_count").alias("rows_read"),
                 F.sum(F.when(sparse, F.col("total_count")).otherwise(0)).alias("rows_dropped"),

@@ -9,9 +9,15 @@ from careday.sources.tables import read_table
 
 
 def table(spark: SparkSession, data_dir: str, name: str, required: list[str] | None = None) -> DataFrame:
+    """A raw table with its file position (``src_order``)."""
     return read_table(spark, data_dir, name, required)
 
 
+def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table without file position, for jobs where row order plays no part."""
+    return read_table(spark, data_dir, name, ordered=False)
+
+
 def bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per admission: admit date and last spine day."""
     return admission_bounds(table(spark, data_dir, "admissions"))

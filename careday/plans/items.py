@@ -13,7 +13,7 @@ from careday.keys import DK
 from careday.operators import rollup as R
 from careday.operators.codes import bounded_broadcast
 from careday.plans.chart import dictionary_slice
-from careday.plans.common import table
+from careday.plans.common import raw
 
 
 def datetime_items_by_day(bounds_df: DataFrame, events: DataFrame, d_items: DataFrame) -> DataFrame:
@@ -52,8 +52,8 @@ def feature_names_for(d_items: DataFrame, linksto: str, prefix: str) -> DataFram
 
 
 def datetime_item_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_names_for(table(spark, data_dir, "d_items"), "datetimeevents", "datetimeevents_")
+    return feature_names_for(raw(spark, data_dir, "d_items"), "datetimeevents", "datetimeevents_")
 
 
 def output_item_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_names_for(table(spark, data_dir, "d_items"), "outputevents", "outputevents_")
+    return feature_names_for(raw(spark, data_dir, "d_items"), "outputevents", "outputevents_")

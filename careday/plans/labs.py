@@ -10,7 +10,7 @@ from careday.functions.text import (NUMERIC_MISSING, clean_numeric, clean_text,
                                     day_index, resolve_numeric_first, resolve_text_first)
 from careday.keys import AK, SRC
 from careday.operators import rollup as R
-from careday.plans.common import bounds, table
+from careday.plans.common import bounds, raw, table
 
 VANCOMYCIN_ITEMID = 610050
 
@@ -64,35 +64,35 @@ def other_labs_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lab_value_clean_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lab result's text value as a plain decimal number, or null."""
-    labs = table(spark, data_dir, "labevents")
+    labs = raw(spark, data_dir, "labevents")
     return labs.select("labevent_id", clean_numeric("value").alias("value_number"))
 
 
 def lab_value_text_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    labs = table(spark, data_dir, "labevents")
+    labs = raw(spark, data_dir, "labevents")
     return labs.select("labevent_id", resolve_text_first("value", "valuenum").alias("resolved"))
 
 
 def lab_value_numeric_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    labs = table(spark, data_dir, "labevents")
+    labs = raw(spark, data_dir, "labevents")
     return labs.select("labevent_id", resolve_numeric_first("valuenum", "value").alias("resolved"))
 
 
 def lab_comment_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments trimmed of spaces and tabs, placeholders and empty text as null."""
-    labs = table(spark, data_dir, "labevents")
+    labs = raw(spark, data_dir, "labevents")
     return labs.select("labevent_id", clean_text("comments", NUMERIC_MISSING).alias("comment"))
 
 
 def lab_abnormal_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    labs = table(spark, data_dir, "labevents")
+    labs = raw(spark, data_dir, "labevents")
     return labs.select("labevent_id", contains_ignore_case("flag", "abnormal").alias("is_abnormal"))
 
 
 def lab_event_day_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lab result of a known admission with its day index and whether that
     day lies past the admission's last spine day."""
-    labs = table(spark, data_dir, "labevents").select("labevent_id", *AK, "charttime")
+    labs = raw(spark, data_dir, "labevents").select("labevent_id", *AK, "charttime")
     j = labs.join(bounds(spark, data_dir), AK, "inner")
     d = day_index(F.to_date("charttime"), F.col("admit_date"))
     return j.select("labevent_id", d.alias("day_index"), (d > F.col("last_day")).alias("past_last_day"))

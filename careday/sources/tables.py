@@ -42,18 +42,20 @@ def require_columns(found: list[str], required: list[str], what: str) -> None:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, required: list[str] | None = None,
-               schema: StructType | None = None) -> DataFrame:
-    """Scan one raw table with its explicit schema, plus ``src_order``.
+               schema: StructType | None = None, ordered: bool = True) -> DataFrame:
+    """Scan one raw table with its explicit schema, plus ``src_order`` when ``ordered``.
 
-    With ``required``, the stored columns are checked first and a missing one
-    fails the job; columns of the schema absent from the files read as null.
+    Jobs that never look at file order read without it, so their scans do not
+    carry the hidden file metadata columns.  With ``required``, the stored
+    columns are checked first and a missing one fails the job; columns of the
+    schema absent from the files read as null.
     """
     path = table_path(data_dir, name)
     schema = schema or SCHEMAS[name]
     if required:
         require_columns(stored_columns(spark, path), required, name)
     df = spark.read.schema(schema).parquet(path)
-    return df.withColumn(SRC, file_order())
+    return df.withColumn(SRC, file_order()) if ordered else df
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
