@@ -74,3 +74,12 @@ def _coverage(marked: DataFrame, source: str) -> DataFrame:
 
 def stack(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+def filter_audit(df: DataFrame, keep, label: str = "filter") -> DataFrame:
+    """One row: rows read, dropped and kept by the predicate ``keep`` (null counts as dropped)."""
+    kept = F.coalesce(keep, F.lit(False))
+    agg = df.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(kept).alias("rows_kept"))
+    return agg.select(F.lit(label).alias("filter"), F.col("rows_read").cast("long"),
+                      (F.col("rows_read") - F.col("rows_kept")).cast("long").alias("rows_dropped"),
+                      F.col("rows_kept").cast("long"))
