@@ -1,7 +1,7 @@
 """The admission-day panel: the spine plus every feature table, in a fixed order.
 
-Feature tables are left-joined to the spine on their own keys (the day key for
-daily tables, the admission key for per-admission summaries).  The order of
+Feature tables are left-joined to the spine on the day key; per-admission
+summaries are first repeated on the days of their admission.  The order of
 the column groups is: spine, ICU, vancomycin, chart items, diagnoses, coded
 procedures, DRG, transfers, services, prescriptions, pharmacy, medication
 administrations, ingredients, inputs, ICU procedures, microbiology, datetime
@@ -40,8 +40,17 @@ OPTIONAL_SOURCES = ("services", "pharmacy", "emar", "ingredientevents", "inputev
 
 
 def admission_day_panel_from(spine: DataFrame, parts: list[Part]) -> DataFrame:
-    """Spine columns first, then each part's columns in the given order."""
-    return assemble_wide(spine, parts, base_columns=spine.columns)
+    """Spine columns first, then each part's columns in the given order.
+
+    The spine is hash-partitioned by the day key once; every feature table is
+    keyed by the day key, so each join shuffles only its feature table (or
+    broadcasts it when small) and never the growing wide table."""
+    return assemble_wide(spine.repartition(*DK), parts, base_columns=spine.columns)
+
+
+def per_day(spine_keys: DataFrame, summary: DataFrame) -> DataFrame:
+    """A per-admission summary repeated on each day of its admission (narrow keys only)."""
+    return spine_keys.join(summary, AK, "inner")
 
 
 def panel_parts(spark: SparkSession, data_dir: str, extra: dict[str, DataFrame] | None = None) -> list[Part]:
@@ -64,11 +73,11 @@ def panel_parts(spark: SparkSession, data_dir: str, extra: dict[str, DataFrame]
         daily("vanco_daily", vanco_by_day(b, table(spark, data_dir, "labevents"))),
         Part("chart_daily_wide", item_cells(chart_items_by_day(b, table(spark, data_dir, "chartevents"),
                                                                named_items(spark, names)), names), DK, names),
-        Part("diagnoses_summary", diagnoses_by_admission(a, table(spark, data_dir, "diagnoses_icd"),
-                                                         table(spark, data_dir, "d_icd_diagnoses")), AK),
+        daily("diagnoses_summary", per_day(keys, diagnoses_by_admission(a, table(spark, data_dir, "diagnoses_icd"),
+                                                                         table(spark, data_dir, "d_icd_diagnoses")))),
         daily("procedures_daily", procedures_by_day(keys, b, table(spark, data_dir, "procedures_icd"),
                                                     table(spark, data_dir, "d_icd_procedures"))),
-        Part("drg_summary", drg_by_admission(a, table(spark, data_dir, "drgcodes")), AK),
+        daily("drg_summary", per_day(keys, drg_by_admission(a, table(spark, data_dir, "drgcodes")))),
         daily("transfers_daily", transfers_by_day(b, table(spark, data_dir, "transfers"))),
     ]
     if "services" in extra:
