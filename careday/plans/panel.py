@@ -117,8 +117,10 @@ def stage_parts(spark: SparkSession, parts: list[Part], folder: str) -> list[Par
 
     paths = [f"{folder}/{k:02d}_{part.name}" for k, part in enumerate(parts)]
 
+    from careday.sources.store import replace_table
+
     def write(k: int) -> None:
-        parts[k].frame.write.mode("overwrite").parquet(paths[k])
+        replace_table(parts[k].frame, paths[k])
 
     with ThreadPoolExecutor(max_workers=STAGING_JOBS) as pool:
         list(pool.map(write, range(len(parts))))

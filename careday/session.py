@@ -69,9 +69,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 _RUN_ID = uuid.uuid4().hex[:12]
+_OWNED: set[str] = set()
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
-    """A folder for one job's stored tables, unique to this process run."""
+    """A folder for one job's stored tables, unique to this process run.
+
+    Outputs under it may be replaced by this run (a retried step rewrites its
+    own output); nothing outside such folders is ever replaced."""
     root = checkpoint_root(spark)
-    return f"{root}/careday/{job}/run-{_RUN_ID}-{os.getpid()}"
+    folder = f"{root}/careday/{job}/run-{_RUN_ID}-{os.getpid()}"
+    _OWNED.add(folder.rstrip("/"))
+    return folder
+
+
+def owned_by_this_run(path: str) -> bool:
+    """Whether ``path`` lies in a folder this run made with ``job_folder``."""
+    p = path.rstrip("/")
+    return any(p == f or p.startswith(f + "/") for f in _OWNED)

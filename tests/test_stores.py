@@ -16,22 +16,32 @@ from careday.plans.incremental import DailyFeatureStore, run_batches, daily_feat
 from careday.plans.labs import other_labs_by_day, lab_measures
 from careday.plans.medications import provider_orders_by_day
 from careday.sources.schemas import SCHEMAS
-from careday.sources.store import KeyedStore, append_batch, read_batches, read_csv_export
+from careday.session import job_folder
+from careday.sources.store import KeyedStore, append_batch, read_batches, read_csv_export, replace_table
 from careday.sources.tables import MissingColumnsError, table_path
 from careday.streaming.daily import lab_daily_stream_from
 from tests.helpers import frame, ts
 
 
-def test_spine_csv_export_round_trip_and_rerun_replaces(spark, sf0001, scratch):
+def test_spine_csv_export_round_trip_and_rerun_replaces(spark, sf0001):
     spine = A.day_spine(table(spark, sf0001, "admissions")).select(*A.SPINE_COLUMNS)
-    stored = A.write_spine(spine, scratch)
-    stored = A.write_spine(spine, scratch)
+    folder = job_folder(spark, "spine-export-test")
+    stored = A.write_spine(spine, folder)
+    stored = A.write_spine(spine, folder)
     assert stored.count() == spine.count()
-    back = read_csv_export(spark, f"{scratch}/csv", stored.schema)
+    back = read_csv_export(spark, f"{folder}/csv", stored.schema)
     assert back.count() == spine.count()
     assert back.exceptAll(stored).count() == 0
 
 
+def test_existing_data_outside_run_folders_is_never_replaced(spark, scratch):
+    target = f"{scratch}/existing"
+    spark.createDataFrame([(1,)], "x long").write.parquet(target)
+    with pytest.raises(Exception):
+        replace_table(spark.createDataFrame([(2,)], "x long"), target)
+    assert [r["x"] for r in spark.read.parquet(target).collect()] == [1]
+
+
 def test_ingest_quarantines_rejected_rows(spark, scratch):
     # Made-up admissions with a null admittime, an exact copy and a null hadm_id.
     rows = [{"subject_id": 1, "hadm_id": 10, "admittime": ts("2030-03-01 22:00:00"), "hospital_expire_flag": 0},
