@@ -125,8 +125,10 @@ def wide_items(spine_keys: DataFrame, long: DataFrame, names: list[tuple[int, st
                cell=None) -> DataFrame:
     """One column per item (named), one row per spine day; null where unobserved.
 
-    The compact per-day array is joined to the spine first and flattened last."""
-    joined = spine_keys.join(item_cells(long, names, cell), DK, "left")
+    The compact per-day array is joined to the spine (hash-partitioned by the
+    day key, so the flattening runs spread over all partitions) and flattened
+    last."""
+    joined = spine_keys.repartition(*DK).join(item_cells(long, names, cell), DK, "left")
     return unfold_items(joined, DK, names)
 
 
