@@ -163,12 +163,13 @@ def chart_daily_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_head_sample(spark: SparkSession, data_dir: str, itemid: int = 300101, n: int = 20) -> DataFrame:
-    """The first ``n`` observations of one item by chart time."""
-    ev = raw(spark, data_dir, "chartevents").drop("src_order")
-    ev = ev.where((F.col("itemid") == itemid) & F.col("charttime").isNotNull())
+    """The first ``n`` observations of one item by chart time (a top-n: each task
+    keeps its own first ``n`` rows and only those are merged)."""
+    from careday.operators.ranking import head_sample
     order = [F.col(c).asc_nulls_last() for c in
              ("charttime", "storetime", "subject_id", "hadm_id", "value", "valuenum")]
-    return ev.orderBy(*order).limit(n)
+    return head_sample(raw(spark, data_dir, "chartevents"), order, n,
+                       where=(F.col("itemid") == itemid) & F.col("charttime").isNotNull())
 
 
 def busiest_admission(events: DataFrame) -> int | None:

@@ -259,3 +259,29 @@ def test_assembly_renames_clashing_columns(spark):
     out = assemble_wide(base, [Part("a", a, DK), Part("b.csv", b, DK)])
     assert out.columns == DK + ["x", "x__from_b_csv"]
     assert tuple(out.first())[3:] == ("p", "q")
+
+
+def micro_frame(spark, rows, with_charttime=True):
+    cols = ("subject_id long, hadm_id long, microevent_id long, chartdate timestamp_ntz, "
+            + ("charttime timestamp_ntz, " if with_charttime else "")
+            + "quantity string, org_name string, src_order struct<file:string,row:long>")
+    return spark.createDataFrame(rows, cols)
+
+
+def test_microbiology_last_values_and_numeric_columns(spark):
+    from careday.plans.microbiology import microbiology_by_day
+    day = ts("2030-03-02 00:00:00")
+    rows = [(1, 10, 1, day, ts("2030-03-02 10:00:00"), "5", "E. coli", ("f", 0)),
+            (1, 10, 2, day, ts("2030-03-02 08:00:00"), "7", None, ("f", 1)),
+            (1, 10, 3, day, ts("2030-03-02 11:00:00"), "few", None, ("f", 2))]
+    r = microbiology_by_day(bounds(spark), micro_frame(spark, rows)).first()
+    assert r["day_index"] == 1
+    # quantity is mostly numeric: its last numeric value by chart time; text columns keep their last text.
+    assert r["micro_quantity"] == 5.0 and r["micro_org_name"] == "E. coli" and r["micro_microevent_id"] == 3.0
+
+
+def test_microbiology_uses_chartdate_without_charttime(spark):
+    from careday.plans.microbiology import microbiology_by_day
+    rows = [(1, 10, 1, ts("2030-03-03 00:00:00"), "x", "y", ("f", 0))]
+    r = microbiology_by_day(bounds(spark), micro_frame(spark, rows, with_charttime=False)).first()
+    assert r["day_index"] == 2
