@@ -170,7 +170,7 @@ s_other_labs_daily AS (
     SELECT subject_id, hadm_id, day_index,
       CAST(count(itemid) AS BIGINT) AS other_labs_count,
       CAST(count(num) AS BIGINT) AS other_labs_numeric_count,
-      CAST(sum(CAST(num AS DECIMAL(38, 12))) AS DOUBLE) / count(num) AS other_labs_numeric_mean,
+      CAST(CAST(sum(CAST(CAST(num AS VARCHAR) AS DECIMAL(38, 12))) AS VARCHAR) AS DOUBLE) / count(num) AS other_labs_numeric_mean,
       max(num) AS other_labs_numeric_max,
       CAST(count(*) FILTER (WHERE lower(flag) LIKE '%abnormal%') AS BIGINT) AS other_labs_abnormal_count,
       max(charttime) AS other_labs_last_charttime,
