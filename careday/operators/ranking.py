@@ -2,8 +2,9 @@
 
 ``global_rank`` numbers rows 1..n by a sort order without gathering the table
 in one task: the data is range-partitioned and sorted, each partition numbers
-its own rows, and a per-partition offset (one small row per partition) is
-added.
+its own rows, and a per-partition offset is added.  The offsets come from the
+row count of each partition: one number per partition, so the list brought to
+the driver is bounded by the partition count, not by the data.
 """
 
 from __future__ import annotations
@@ -14,14 +15,16 @@ from pyspark.sql import functions as F
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Rows numbered 1..n without gaps by ``order`` (which must be total)."""
-    parted = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
+    parted = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
     local = parted.withColumn("_pos", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
-        Window.unboundedPreceding, -1))).alias("_off"))
-    ranked = local.join(F.broadcast(offsets), "_pid")
-    return ranked.withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos")).cast("long")).drop(
-        "_pid", "_pos", "_off")
+    sizes = sorted((r["_pid"], r["_n"]) for r in parted.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect())
+    offsets, total = [], 0
+    for pid, n in sizes:
+        offsets.append((pid, total))
+        total += n
+    table = df.sparkSession.createDataFrame(offsets or [(0, 0)], "_pid int, _off long")
+    ranked = local.join(F.broadcast(table), "_pid")
+    return ranked.withColumn(name, (F.col("_off") + F.col("_pos")).cast("long")).drop("_pid", "_pos", "_off")
 
 
 def head_sample(df: DataFrame, order: list[Column], n: int, offset: int = 0,
