@@ -59,7 +59,7 @@ def true_count(name: str, predicate: Column) -> Measure:
 def _exact_buffers(name: str, c: Column) -> tuple[tuple[tuple[str, Column], ...], tuple[tuple[str, str], ...]]:
     x = c.cast("double")
     dec = F.try_sum(x.try_cast(EXACT))
-    overflow = F.when(dec.isNull() & (F.count(x) > 0), F.lit(1)).otherwise(F.lit(0))
+    overflow = F.when(dec.isNull() & (F.count(x) > 0), F.lit(1)).otherwise(F.lit(0)).cast("long")
     parts = ((f"{name}__d", dec), (f"{name}__f", F.sum(x)), (f"{name}__n", F.count(x)),
              (f"{name}__e", F.count(x.try_cast(EXACT))), (f"{name}__o", overflow))
     merges = ((f"{name}__d", "try_sum"), (f"{name}__f", "sum"), (f"{name}__n", "sum"), (f"{name}__e", "sum"),
@@ -172,9 +172,9 @@ def place_on_days(df: DataFrame, bounds: DataFrame, date_col: str = "event_date"
     return j.where(F.col("day_index") <= F.col("last_day")).drop("admit_date", "last_day", date_col)
 
 
-def rollup_by_day(events: DataFrame, bounds: DataFrame, time: Column, measures: list[Measure],
-                  extra_keys: list[str] | None = None) -> DataFrame:
-    """Per admission day (and extra keys), the measures over the events of that day.
+def day_buffers(events: DataFrame, bounds: DataFrame, time: Column, measures: list[Measure],
+                extra_keys: list[str] | None = None) -> DataFrame:
+    """Per admission day (and extra keys), the unfinished aggregate buffers of the measures.
 
     ``time`` gives each event's day: whole calendar days from the admit date,
     null or negative giving 0.  Events of unknown admissions and events past the
@@ -186,13 +186,35 @@ def rollup_by_day(events: DataFrame, bounds: DataFrame, time: Column, measures:
     aggregate per day runs, combined map-side before its single shuffle.
     Beyond the bound, events are first aggregated per (admission, event date),
     so only those partials are shuffled to meet the bounds, and merged per day.
+    Buffers of several batches merge with ``merge_buffers``.
     """
     from careday.operators.codes import broadcast_fits
-    extra = list(extra_keys or [])
+    keys = AK + ["day_index"] + list(extra_keys or [])
     dated = events.withColumn("event_date", F.to_date(time))
     if broadcast_fits(bounds):
         placed = place_on_days(dated, F.broadcast(bounds))
-        return aggregate(placed, AK + ["day_index"] + extra, measures)
-    partial = partial_aggregate(dated, AK + ["event_date"] + extra, measures)
-    placed = place_on_days(partial, bounds)
-    return merge_partials(placed, AK + ["day_index"] + extra, measures)
+        return placed.groupBy(*keys).agg(*partial_columns(measures))
+    partial = partial_aggregate(dated, AK + ["event_date"] + list(extra_keys or []), measures)
+    return place_on_days(partial, bounds).groupBy(*keys).agg(*merge_columns(measures))
+
+
+def merge_buffers(buffers: DataFrame, keys: list[str], measures: list[Measure]) -> DataFrame:
+    """Merge aggregate buffers of the same keys (from several batches) into one
+    row per key; the merged buffers keep the input buffer types, so they can be
+    stored beside unmerged ones."""
+    merged = buffers.groupBy(*keys).agg(*merge_columns(measures))
+    return merged.select(*keys, *[F.col(n).cast(buffers.schema[n].dataType).alias(n)
+                                  for m in measures for n, _ in m.merge])
+
+
+def finish(buffers: DataFrame, keys: list[str], measures: list[Measure]) -> DataFrame:
+    """Final measure values from aggregate buffers."""
+    return buffers.select(*keys, *output_columns(measures))
+
+
+def rollup_by_day(events: DataFrame, bounds: DataFrame, time: Column, measures: list[Measure],
+                  extra_keys: list[str] | None = None) -> DataFrame:
+    """Per admission day (and extra keys), the measures over the events of that day
+    (see ``day_buffers`` for the plan)."""
+    keys = AK + ["day_index"] + list(extra_keys or [])
+    return finish(day_buffers(events, bounds, time, measures, extra_keys), keys, measures)

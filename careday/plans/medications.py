@@ -49,10 +49,7 @@ def prescriptions_by_day(bounds_df: DataFrame, rx: DataFrame) -> DataFrame:
 
 def prescription_partials(bounds_df: DataFrame, rx: DataFrame) -> DataFrame:
     """Per admission day, the unfinished aggregate buffers of one batch."""
-    m = prescription_measures()
-    dated = rx.withColumn("event_date", F.to_date(prescription_time()))
-    partial = R.partial_aggregate(dated, AK + ["event_date"], m)
-    return R.place_on_days(partial, bounds_df).groupBy(*DK).agg(*R.merge_columns(m))
+    return R.day_buffers(rx, bounds_df, prescription_time(), prescription_measures())
 
 
 def merge_prescription_batches(partials: list[DataFrame]) -> DataFrame:
