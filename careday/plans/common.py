@@ -23,6 +23,14 @@ def bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return admission_bounds(table(spark, data_dir, "admissions"))
 
 
+def shared_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The admission bounds computed once and stored in the shared checkpoint
+    folder, for jobs that attach many feature tables to the same admissions."""
+    from careday.session import checkpoint_root
+    checkpoint_root(spark)
+    return bounds(spark, data_dir).checkpoint()
+
+
 def anchor(spark: SparkSession, data_dir: str) -> DataFrame:
     return admission_anchor(table(spark, data_dir, "admissions"))
 

@@ -24,7 +24,7 @@ from careday.operators.spine import day_spine
 from careday.plans.chart import (cell_text, chart_item_feature_names, chart_items_by_day, collect_names,
                                  item_cells, named_items)
 from careday.plans.codes import diagnoses_by_admission, drg_by_admission, procedures_by_day
-from careday.plans.common import anchor, bounds, raw, table
+from careday.plans.common import anchor, raw, shared_bounds, table
 from careday.plans.items import (datetime_items_by_day, feature_names_for, output_items_by_day)
 from careday.plans.labs import other_labs_by_day, vanco_by_day
 from careday.plans.medications import (emar_by_day, ingredients_by_day, inputs_by_day, pharmacy_by_day,
@@ -59,7 +59,7 @@ def panel_parts(spark: SparkSession, data_dir: str, extra: dict[str, DataFrame]
     unknown = set(extra) - set(OPTIONAL_SOURCES)
     if unknown:
         raise ValueError(f"unknown panel sources: {', '.join(sorted(unknown))}")
-    b = bounds(spark, data_dir)
+    b = shared_bounds(spark, data_dir)
     a = anchor(spark, data_dir)
     keys = day_spine(table(spark, data_dir, "admissions")).select(*DK)
     d_items = raw(spark, data_dir, "d_items")
