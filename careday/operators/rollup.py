@@ -1,16 +1,19 @@
-"""Mergeable aggregates and the two-phase daily rollup.
+"""Mergeable aggregates and the daily rollup.
 
 A ``Measure`` is an aggregate written as partial buffers, a merge rule per
 buffer (``sum``, ``min``, ``max`` or ``union``) and final output expressions.
 Every measure used by the feature tables is associative, so the same measure
-serves three plans:
-
-* ``rollup_by_day``: aggregate events by (admission, event date) first, join the
-  much smaller partials to the admission bounds, then merge them per admission
-  day.  The first shuffle carries map-side-combined partials instead of raw
-  events, a hot admission is combined inside every map task, and no event row
-  is shuffled to meet the anchor.
-* ``merge_partials``: fold already aggregated batches (incremental loads).
+serves several plans:
+
+* ``day_buffers`` / ``rollup_by_day``: per admission day.  With admission
+  bounds that pass the broadcast size check, events are placed on their day in
+  the scan and aggregated once (map-side combined before the one shuffle).
+  Otherwise events are aggregated by (admission, event date) first, the much
+  smaller partials meet the admission bounds, and are merged per day.  Either
+  way no raw event row is shuffled to meet its admission, and a hot admission
+  is combined inside every map task.
+* ``merge_buffers`` / ``merge_partials``: fold already aggregated batches
+  (batch merges, incremental refresh).
 * ``aggregate``: one pass, as used by streaming aggregation.
 
 Sums run over ``DECIMAL(38,12)`` so that results do not depend on the order in
