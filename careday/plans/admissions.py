@@ -102,7 +102,8 @@ def ingest_chartevents(spark: SparkSession, path: str, folder: str) -> DataFrame
     Rows lacking subject_id, hadm_id or itemid are quarantined with a reason;
     null charttime is kept; repeats are kept.  The clean table is written
     partitioned by chart year (range-partitioned by charttime first, so each
-    task writes a contiguous time range and a hot year is split across tasks).
+    task writes a contiguous time range and a hot year or a hot time is split
+    across tasks).
     """
     require_columns(stored_columns(spark, path), CHART_REQUIRED, "chartevents")
     raw = spark.read.schema(SCHEMAS["chartevents"]).parquet(path)
@@ -113,7 +114,9 @@ def ingest_chartevents(spark: SparkSession, path: str, folder: str) -> DataFrame
     tagged = raw.withColumn("reason", reason)
     replace_table(tagged.where(F.col("reason").isNotNull()), f"{folder}/quarantine")
     kept = tagged.where(F.col("reason").isNull()).drop("reason").withColumn("chart_year", F.year("charttime"))
-    kept = kept.repartitionByRange("charttime")
+    # The row hash is a second range key, so a time shared by a large share of
+    # the rows (or a null time) is split over several tasks instead of one.
+    kept = kept.repartitionByRange("charttime", F.xxhash64(*[F.col(c) for c in cols]))
     replace_table(kept, f"{folder}/clean", partition_by=["chart_year"])
     return spark.read.parquet(f"{folder}/clean").select(*cols)
 
