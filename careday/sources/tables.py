@@ -58,10 +58,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, required: list[str
     return df.withColumn(SRC, file_order()) if ordered else df
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, n) for n in names]
-
-
 def conform_schema(df: DataFrame, required: list[str], optional: dict[str, DataType],
                    what: str = "input") -> DataFrame:
     """Keep the wanted columns that exist; add absent optional ones as typed nulls.

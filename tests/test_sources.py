@@ -51,6 +51,14 @@ def test_project_columns_drops_index_columns_and_orders(spark):
     assert out.columns == ["micro_y", "subject_id", "hadm_id", "micro_first"]
 
 
+def test_pad_item_columns_adds_typed_nulls_once(spark):
+    from careday.operators.pivot import pad_item_columns
+    df = spark.createDataFrame([(1, "a")], "subject_id long, chartevents_HR string")
+    out = pad_item_columns(df, ["chartevents_HR", "chartevents_Temp"])
+    assert out.columns == ["subject_id", "chartevents_HR", "chartevents_Temp"]
+    assert tuple(out.first()) == (1, "a", None)
+
+
 def test_relabel_item_headers(spark):
     df = spark.createDataFrame([(1, "a", "b", "c")], "subject_id long, `220045.0` string, `7` string, `HR` string")
     out = relabel_items(df, {220045: "HR", 7: "Temp"})
