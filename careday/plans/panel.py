@@ -32,8 +32,9 @@ from careday.plans.medications import (emar_by_day, ingredients_by_day, inputs_b
 from careday.plans.microbiology import microbiology_by_day
 from careday.plans.stays import icu_by_day, services_by_day, transfers_by_day
 
-# Feature tables written at the same time when staging; Spark runs their jobs side by side.
-STAGING_JOBS = 8
+# Feature tables written at the same time when staging; Spark runs their jobs side by
+# side, so small stages of one table fill the slots another leaves idle.
+STAGING_JOBS = 32
 
 OPTIONAL_SOURCES = ("services", "pharmacy", "emar", "ingredientevents", "inputevents", "procedureevents",
                     "microbiologyevents", "datetimeevents", "outputevents", "poe")
