@@ -147,3 +147,16 @@ def admission_day_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     Feature tables are staged under the session's checkpoint folder first."""
     from careday.session import job_folder
     return admission_day_panel_with(spark, data_dir, staging=f"{job_folder(spark, 'admission_day_panel')}/parts")
+
+
+def admission_day_panel_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide panel delivered as one headered CSV export (nulls as empty
+    fields), read back with the panel's own schema.
+
+    The export lives in this run's job folder; a rerun of the step replaces it."""
+    from careday.session import job_folder
+    from careday.sources.store import export_csv, read_csv_export
+    folder = job_folder(spark, "admission_day_panel_csv")
+    panel = admission_day_panel_with(spark, data_dir, staging=f"{folder}/parts")
+    export_csv(panel, f"{folder}/csv")
+    return read_csv_export(spark, f"{folder}/csv", panel.schema)

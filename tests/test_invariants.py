@@ -88,3 +88,18 @@ def test_wide_chart_table_holds_exactly_the_long_values(spark, sf001):
             .where(F.col("cell").isNotNull()))
     assert melted.exceptAll(long).count() == 0 and long.exceptAll(melted).count() == 0
     assert wide.count() == day_spine(table(spark, sf001, "admissions")).count()
+
+
+def test_panel_csv_export_reads_back_as_the_panel(spark, sf0001):
+    from careday.plans.panel import admission_day_panel_csv
+    back = admission_day_panel_csv(spark, sf0001)
+    panel = admission_day_panel(spark, sf0001)
+    assert back.columns == panel.columns
+    text = [c for c, t in panel.dtypes if t == "string"]
+
+    def blank_as_null(df):
+        return df.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) if c in text
+                           else F.col(f"`{c}`") for c in df.columns])
+
+    assert back.count() == panel.count()
+    assert blank_as_null(back).exceptAll(blank_as_null(panel)).count() == 0
