@@ -78,3 +78,15 @@ def test_filter_audit_counts(spark):
     df = spark.createDataFrame([(1,), (2,), (None,)], "v long")
     r = filter_audit(df, F.col("v") > 1).first()
     assert (r["rows_read"], r["rows_dropped"], r["rows_kept"]) == (3, 2, 1)
+
+
+def test_csv_file_order_across_files(spark, scratch):
+    # Made-up extract split over two files; file order is file path, then row.
+    folder = f"{scratch}/parts"
+    import os
+    os.makedirs(folder)
+    for name, ids in (("b.csv", [30, 10]), ("a.csv", [20, 40, 5])):
+        with open(f"{folder}/{name}", "w") as f:
+            f.write("subject_id,hadm_id\n" + "".join(f"1,{i}\n" for i in ids))
+    df = read_csv(spark, folder, SCHEMAS["admissions"])
+    assert [r["hadm_id"] for r in df.orderBy("src_order").collect()] == [20, 40, 5, 30, 10]
