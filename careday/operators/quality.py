@@ -73,6 +73,7 @@ def _coverage(marked: DataFrame, source: str) -> DataFrame:
 
 
 def stack(frames: list[DataFrame]) -> DataFrame:
+    """Stack one-row reports into one table."""
     return reduce(DataFrame.unionByName, frames)
 
 

@@ -48,14 +48,17 @@ def _one(buf: str, agg: Column, how: str, out: str, final: Column) -> Measure:
 
 
 def row_count(name: str) -> Measure:
+    """Rows of the group."""
     return _one(name, F.count(F.lit(1)), "sum", name, F.col(name).cast("long"))
 
 
 def non_null_count(name: str, c: Column) -> Measure:
+    """Rows where the column is set."""
     return _one(name, F.count(c), "sum", name, F.col(name).cast("long"))
 
 
 def true_count(name: str, predicate: Column) -> Measure:
+    """Rows where the predicate holds (null counts as false)."""
     return _one(name, F.count_if(F.coalesce(predicate, F.lit(False))), "sum", name, F.col(name).cast("long"))
 
 
@@ -88,14 +91,17 @@ def exact_sum(name: str, c: Column, empty: float | None = 0.0) -> Measure:
 
 
 def least(name: str, c: Column) -> Measure:
+    """Smallest value."""
     return _one(name, F.min(c), "min", name, F.col(name))
 
 
 def greatest(name: str, c: Column) -> Measure:
+    """Largest value."""
     return _one(name, F.max(c), "max", name, F.col(name))
 
 
 def mean(name: str, c: Column) -> Measure:
+    """Mean of the set values (exact sum over count); null when none is set."""
     parts, merges = _exact_buffers(name, c)
     final = _exact_total(name) / F.col(f"{name}__n").cast("double")
     return Measure(parts, merges, ((name, final),))
@@ -107,6 +113,7 @@ def last_non_null(name: str, c: Column, order: list[Column]) -> Measure:
 
 
 def first_non_null(name: str, c: Column, order: list[Column]) -> Measure:
+    """The first non-null value of the column by ``order`` (per column)."""
     return _one(name, F.min(F.when(c.isNotNull(), keyed(order, c))), "min", name, F.col(name)["v"])
 
 
@@ -116,6 +123,7 @@ def last_row_value(name: str, c: Column, order: list[Column]) -> Measure:
 
 
 def first_row_value(name: str, c: Column, order: list[Column]) -> Measure:
+    """The value of the first row by ``order``, even when it is null."""
     return _one(name, F.min(keyed(order, c)), "min", name, F.col(name)["v"])
 
 
@@ -143,14 +151,17 @@ def _merge(buf: str, how: str) -> Column:
 
 
 def partial_columns(measures: Iterable[Measure]) -> list[Column]:
+    """The partial aggregate columns of the measures."""
     return [e.alias(n) for m in measures for n, e in m.partial]
 
 
 def merge_columns(measures: Iterable[Measure]) -> list[Column]:
+    """The columns that merge partial buffers of the measures."""
     return [_merge(n, how) for m in measures for n, how in m.merge]
 
 
 def output_columns(measures: Iterable[Measure]) -> list[Column]:
+    """The final value columns of the measures, from their buffers."""
     return [e.alias(n) for m in measures for n, e in m.outputs]
 
 
@@ -160,6 +171,7 @@ def aggregate(df: DataFrame, keys: list[str], measures: list[Measure]) -> DataFr
 
 
 def partial_aggregate(df: DataFrame, keys: list[str], measures: list[Measure]) -> DataFrame:
+    """The measures' partial buffers per ``keys``."""
     return df.groupBy(*keys).agg(*partial_columns(measures))
 
 

@@ -60,4 +60,5 @@ def day_spine(admissions: DataFrame) -> DataFrame:
 
 
 def spine_keys(spine: DataFrame) -> DataFrame:
+    """The day keys of a spine."""
     return spine.select(*AK, "day_index")

@@ -19,6 +19,7 @@ SPINE_COLUMNS = DK + [c for c in column_names("admissions") if c not in AK]
 
 
 def admission_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each admission's admit date (date of its earliest admittime): the origin of relative days."""
     return _anchor(table(spark, data_dir, "admissions"))
 
 
@@ -47,10 +48,12 @@ def first_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def admissions_first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One admissions row per admission key, the first in file order, columns unchanged."""
     return first_per_key(table(spark, data_dir, "admissions"), AK)
 
 
 def duplicate_admission_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every admissions row whose admission key occurs more than once, with that key's row count."""
     adm = table(spark, data_dir, "admissions").drop(SRC)
     return duplicate_rows(adm, AK)
 
@@ -90,6 +93,7 @@ def ingest_admissions(spark: SparkSession, path: str, folder: str) -> DataFrame:
 
 
 def admissions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the admissions table of ``data_dir`` into a clean keyed table (see ``ingest_admissions``)."""
     return ingest_admissions(spark, table_path(data_dir, "admissions"), job_folder(spark, "admissions_ingest"))
 
 
@@ -122,5 +126,7 @@ def ingest_chartevents(spark: SparkSession, path: str, folder: str) -> DataFrame
 
 
 def chartevents_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the chart table of ``data_dir`` into a clean table partitioned by chart year (see
+    ``ingest_chartevents``)."""
     return ingest_chartevents(spark, table_path(data_dir, "chartevents"), job_folder(spark, "chartevents_ingest"))
 

@@ -41,6 +41,7 @@ def item_missingness(events: DataFrame) -> DataFrame:
 
 
 def sparse_items(missingness: DataFrame, below: float = SPARSE_BELOW) -> DataFrame:
+    """Items whose present fraction is strictly below ``below``: dropped from the chart features."""
     return missingness.where(F.col("present_fraction") < below).select("itemid", "present_fraction")
 
 
@@ -51,6 +52,7 @@ def dictionary_slice(d_items: DataFrame, linksto: str) -> DataFrame:
 
 
 def kept_chart_items(d_items: DataFrame, events: DataFrame, drop_sparse: bool = True) -> DataFrame:
+    """Chart item ids of the dictionary, minus the sparse ones when ``drop_sparse``."""
     items = dictionary_slice(d_items, "chartevents")
     if drop_sparse:
         items = items.join(sparse_items(item_missingness(events)), "itemid", "left_anti")
@@ -58,6 +60,8 @@ def kept_chart_items(d_items: DataFrame, events: DataFrame, drop_sparse: bool =
 
 
 def item_value_measures(tie: str | None = None) -> list[R.Measure]:
+    """Per day and item: the greatest number (stored number first, then the number in the text), and
+    the last row's text by chart time (null times last, ties by ``tie``)."""
     order = by_time("charttime") if tie is None else by_time("charttime", tie)
     number = resolve_numeric_first("valuenum", "value")
     return [R.greatest("value_num", number),
@@ -65,6 +69,7 @@ def item_value_measures(tie: str | None = None) -> list[R.Measure]:
 
 
 def finish_item_values(daily: DataFrame, keys: list[str]) -> DataFrame:
+    """The text value is kept only where the day has no number."""
     text = F.when(F.col("value_num").isNull(), F.col("_last_text"))
     return daily.select(*keys, "value_num", text.alias("value_text"))
 
@@ -78,10 +83,12 @@ def chart_items_by_day(bounds_df: DataFrame, events: DataFrame, items: DataFrame
 
 
 def chart_item_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chart item, over every chart row: total, present and missing counts and the present fraction."""
     return item_missingness(raw(spark, data_dir, "chartevents"))
 
 
 def chart_sparse_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart items whose present fraction is strictly below one half."""
     return sparse_items(item_missingness(raw(spark, data_dir, "chartevents")))
 
 
@@ -93,12 +100,14 @@ def chart_missingness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_item_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per admission day and kept chart item: the day's largest number, else the last charted text."""
     events = table(spark, data_dir, "chartevents")
     items = kept_chart_items(raw(spark, data_dir, "d_items"), raw(spark, data_dir, "chartevents"))
     return chart_items_by_day(bounds(spark, data_dir), events, items)
 
 
 def chart_item_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A unique, safe ``chartevents_`` column name for every kept chart item."""
     events = raw(spark, data_dir, "chartevents")
     d_items = raw(spark, data_dir, "d_items")
     items = kept_chart_items(d_items, events).join(d_items.select("itemid", "label", "abbreviation"), "itemid")
@@ -106,6 +115,7 @@ def chart_item_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_dictionary_slice(spark: SparkSession, data_dir: str, linksto: str = "chartevents") -> DataFrame:
+    """The distinct item ids the dictionary assigns to one event table (trimmed, ignoring case)."""
     return dictionary_slice(raw(spark, data_dir, "d_items"), linksto)
 
 

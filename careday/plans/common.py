@@ -32,8 +32,10 @@ def shared_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anchor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per admission: the admit date."""
     return admission_anchor(table(spark, data_dir, "admissions"))
 
 
 def spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day spine of the admissions in ``data_dir``."""
     return day_spine(table(spark, data_dir, "admissions"))

@@ -47,13 +47,16 @@ def output_items_by_day(bounds_df: DataFrame, events: DataFrame, d_items: DataFr
 
 
 def feature_names_for(d_items: DataFrame, linksto: str, prefix: str) -> DataFrame:
+    """Unique, safe column names, with ``prefix``, for the dictionary items of one event table."""
     items = dictionary_slice(d_items, linksto).join(d_items.select("itemid", "label", "abbreviation"), "itemid")
     return item_feature_names(items, prefix)
 
 
 def datetime_item_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A unique, safe ``datetimeevents_`` column name for every datetime item."""
     return feature_names_for(raw(spark, data_dir, "d_items"), "datetimeevents", "datetimeevents_")
 
 
 def output_item_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A unique, safe ``outputevents_`` column name for every output item."""
     return feature_names_for(raw(spark, data_dir, "d_items"), "outputevents", "outputevents_")

@@ -32,6 +32,7 @@ def vanco_by_day(bounds_df: DataFrame, labs: DataFrame, itemid: int = VANCOMYCIN
 
 
 def lab_measures(tie: str = SRC) -> list[R.Measure]:
+    """The pooled daily lab measures; "last" values follow chart time (null times last), ties by ``tie``."""
     number = resolve_numeric_first("valuenum", "value")
     order = by_time("charttime", tie)
     return [
@@ -55,10 +56,12 @@ def other_labs_by_day(bounds_df: DataFrame, labs: DataFrame) -> DataFrame:
 
 
 def vanco_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per admission day: the raw fields of the day's peak vancomycin result."""
     return vanco_by_day(bounds(spark, data_dir), table(spark, data_dir, "labevents"))
 
 
 def other_labs_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per admission day: pooled lab counts, numeric mean and maximum, abnormal count and last values."""
     return other_labs_by_day(bounds(spark, data_dir), table(spark, data_dir, "labevents"))
 
 
@@ -69,11 +72,13 @@ def lab_value_clean_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lab_value_text_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lab result's number read from its text first, else its stored number."""
     labs = raw(spark, data_dir, "labevents")
     return labs.select("labevent_id", resolve_text_first("value", "valuenum").alias("resolved"))
 
 
 def lab_value_numeric_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lab result's stored number, else the number read from its text."""
     labs = raw(spark, data_dir, "labevents")
     return labs.select("labevent_id", resolve_numeric_first("valuenum", "value").alias("resolved"))
 
@@ -85,6 +90,7 @@ def lab_comment_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lab_abnormal_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each lab result's flag contains "abnormal", ignoring case."""
     labs = raw(spark, data_dir, "labevents")
     return labs.select("labevent_id", contains_ignore_case("flag", "abnormal").alias("is_abnormal"))
 

@@ -22,6 +22,8 @@ from careday.sources.tables import conform_schema
 
 
 def prescription_measures() -> list[R.Measure]:
+    """Daily prescription measures: order count, first start, last stop, last drug and route (file
+    order), largest dose, strength and doses per 24 hours."""
     order = by_file()
     return [
         R.non_null_count("presc_orders_count", F.col("drug")),
@@ -120,6 +122,8 @@ def infusion_time():
 
 
 def ingredients_by_day(bounds_df: DataFrame, events: DataFrame) -> DataFrame:
+    """Per admission day of the infusion start: ingredient events, total amount (0 when none), maximum
+    rate, last item (even if null) and last status."""
     order = by_file()
     measures = [
         R.row_count("ing_events_count"),
@@ -132,6 +136,8 @@ def ingredients_by_day(bounds_df: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def inputs_by_day(bounds_df: DataFrame, events: DataFrame) -> DataFrame:
+    """Per admission day of the infusion start: input events, total amounts (0 when none), maximum
+    rate, last order category (even if null) and last status."""
     order = by_file()
     measures = [
         R.row_count("input_events_count"),
@@ -145,6 +151,8 @@ def inputs_by_day(bounds_df: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def procedure_events_by_day(bounds_df: DataFrame, events: DataFrame) -> DataFrame:
+    """Per admission day of the start: ICU procedure events, largest value, last unit, location (even
+    if null) and category."""
     order = by_file()
     measures = [
         R.row_count("proc_events_count"),
@@ -157,5 +165,6 @@ def procedure_events_by_day(bounds_df: DataFrame, events: DataFrame) -> DataFram
 
 
 def prescriptions_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per admission day of the prescriptions in ``data_dir``."""
     return prescriptions_by_day(bounds(spark, data_dir), table(spark, data_dir, "prescriptions"))
 

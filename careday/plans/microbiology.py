@@ -41,6 +41,8 @@ def numeric_columns(micro: DataFrame, candidates: list[str] = NUMERIC_CANDIDATES
 
 
 def microbiology_by_day(bounds_df: DataFrame, micro: DataFrame) -> DataFrame:
+    """Per admission day: the last non-null value of every microbiology column, as numbers for the
+    mostly numeric candidate columns."""
     time_col = "charttime" if "charttime" in micro.columns else "chartdate"
     numeric = set(numeric_columns(micro))
     order = by_time(time_col)

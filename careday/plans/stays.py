@@ -64,18 +64,22 @@ def services_by_day(bounds_df: DataFrame, services: DataFrame) -> DataFrame:
 
 
 def icu_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per admission day: the ICU stay covering it (earliest stay first, per column)."""
     return icu_by_day(bounds(spark, data_dir), table(spark, data_dir, "icustays"))
 
 
 def icu_day_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of spine day and ICU stay whose dates overlap."""
     return icu_matches(bounds(spark, data_dir), table(spark, data_dir, "icustays"))
 
 
 def transfers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per admission day: the ward movement covering it."""
     return transfers_by_day(bounds(spark, data_dir), table(spark, data_dir, "transfers"))
 
 
 def transfer_interval_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every admission day each ward movement touches, one row per movement and day."""
     return transfer_days(bounds(spark, data_dir), table(spark, data_dir, "transfers")).select(
         *AK, "transfer_id", "day_index")
 

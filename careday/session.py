@@ -34,6 +34,7 @@ SESSION_DEFAULTS = {
 def build_session(app_name: str = "careday", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
+    """A Spark session with the library's recommended settings (see ``SESSION_DEFAULTS``)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

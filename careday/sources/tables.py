@@ -21,6 +21,7 @@ class MissingColumnsError(ValueError):
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The Parquet path of one table in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -36,6 +37,7 @@ def stored_columns(spark: SparkSession, path: str) -> list[str]:
 
 
 def require_columns(found: list[str], required: list[str], what: str) -> None:
+    """Fail when a required column is absent."""
     missing = [c for c in required if c not in found]
     if missing:
         raise MissingColumnsError(f"{what} lacks required columns: {', '.join(missing)}")

@@ -39,6 +39,7 @@ def stream_path(path: str) -> str:
 
 def read_event_stream(spark: SparkSession, path: str, schema: StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream of Parquet events with an explicit schema and each row's file position."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
