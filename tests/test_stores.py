@@ -146,3 +146,26 @@ def test_incremental_refresh_equals_full_rebuild_and_reruns_cleanly(spark, sf000
     store.apply(1, *batches[1][1:])
     same_as_full(store.read())
     assert lab_measures is not None and SCHEMAS
+
+
+def test_chart_stream_updates_day_rows_as_files_arrive(spark, sf0001, scratch):
+    from careday.plans.chart import chart_items_by_day, dictionary_slice
+    from careday.streaming.daily import chart_item_daily_stream_from
+    chart = spark.read.parquet(table_path(sf0001, "chartevents"))
+    d_items = spark.read.parquet(table_path(sf0001, "d_items"))
+    b = bounds(spark, sf0001)
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    early = F.col("storetime") < F.lit("2150-01-01").cast("timestamp_ntz")
+    for i, part in enumerate([chart.where(early | F.col("storetime").isNull()), chart.where(~early)]):
+        staged = f"{scratch}/staged{i}"
+        part.coalesce(1).write.parquet(staged)
+        name = [n for n in os.listdir(staged) if n.endswith(".parquet")][0]
+        shutil.copy(f"{staged}/{name}", f"{inbox}/{i}.parquet")
+        streamed = chart_item_daily_stream_from(spark, inbox, b, d_items, f"{scratch}/job")
+    batch_input = (spark.read.parquet(inbox)
+                   .withColumn("src_order", F.struct(F.col("_metadata.file_path").alias("file"),
+                                                     F.col("_metadata.row_index").alias("row"))))
+    expected = chart_items_by_day(b, batch_input, dictionary_slice(d_items, "chartevents"))
+    assert streamed.count() == streamed.select(*DK, "itemid").distinct().count()
+    assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
