@@ -285,3 +285,12 @@ def test_microbiology_uses_chartdate_without_charttime(spark):
     rows = [(1, 10, 1, ts("2030-03-03 00:00:00"), "x", "y", ("f", 0))]
     r = microbiology_by_day(bounds(spark), micro_frame(spark, rows, with_charttime=False)).first()
     assert r["day_index"] == 2
+
+
+def test_aggregate_chosen_by_column_name():
+    from careday.operators.collapse import rule_for
+    cases = {"presc_orders_count": "sum", "total_amount": "sum", "dose_sum": "sum", "max_rate": "max",
+             "amount": "sum", "rate": "max", "valuenum": "max", "dose_num": "max", "flag": "last",
+             "storetime": "last", "ordertime": "last"}
+    assert {name: rule_for(name) for name in cases} == cases
+    assert rule_for("poe_last_ordertime", extra_max=("ordertime",)) == "max"
