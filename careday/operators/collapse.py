@@ -53,3 +53,25 @@ def numeric_share(df: DataFrame, column: str, label: str, threshold: float = 0.0
     share = F.when(F.col("rows") > 0, F.col("numeric_rows") / F.col("rows"))
     return agg.select(F.lit(label).alias("column_name"), "rows", "numeric_rows", share.alias("share"),
                       F.coalesce(share > threshold, F.lit(False)).alias("is_numeric"))
+
+
+def consolidate(partials: DataFrame, keys: list[str], sums: list[str] = (), mins: list[str] = (),
+                maxs: list[str] = (), pick_by: str | None = None, picks: list[str] = (),
+                order: list[Column] | None = None) -> DataFrame:
+    """Merge partial rows that were aggregated separately (for example per batch).
+
+    Sums add, minima and maxima combine, and each picked column comes from the
+    row with the greatest ``pick_by``; where that row lacks it, the first
+    non-null value by ``order`` (file order by default) is used instead.  Every
+    merge is a mergeable aggregate, so partial rows of a hot key combine
+    before the shuffle."""
+    from careday.functions.ordering import by_file, keyed
+    order = order or by_file()
+    aggs = [F.sum(c).alias(c) for c in sums]
+    aggs += [F.min(c).alias(c) for c in mins]
+    aggs += [F.max(c).alias(c) for c in maxs]
+    for c in picks:
+        top = F.max(F.struct(F.col(pick_by).alias("k0"), F.col(c).alias("v")))["v"]
+        first = F.min(F.when(F.col(c).isNotNull(), keyed(order, F.col(c))))["v"]
+        aggs.append(F.coalesce(top, first).alias(c))
+    return partials.groupBy(*keys).agg(*aggs)

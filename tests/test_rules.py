@@ -294,3 +294,15 @@ def test_aggregate_chosen_by_column_name():
              "storetime": "last", "ordertime": "last"}
     assert {name: rule_for(name) for name in cases} == cases
     assert rule_for("poe_last_ordertime", extra_max=("ordertime",)) == "max"
+
+
+def test_consolidate_partial_rows(spark):
+    from careday.operators.collapse import consolidate
+    df = spark.createDataFrame(
+        [(1, 2, 5.0, 9.0, 1, "a", "x", ("f", 0)), (1, 3, 4.0, 7.0, 2, None, "y", ("f", 1)),
+         (2, 1, 1.0, 1.0, 1, "c", None, ("f", 2))],
+        "k long, n long, lo double, hi double, seq long, last_drug string, route string, "
+        "src_order struct<file:string,row:long>")
+    out = {r["k"]: tuple(r)[1:] for r in consolidate(df, ["k"], sums=["n"], mins=["lo"], maxs=["hi"],
+                                                      pick_by="seq", picks=["last_drug", "route"]).collect()}
+    assert out == {1: (5, 4.0, 9.0, "a", "y"), 2: (1, 1.0, 1.0, "c", None)}
