@@ -1,4 +1,4 @@
-"""Collapsing duplicate keys by column-name rules, and numeric-share profiling."""
+"""Collapsing duplicate keys by column-name rules, merging partial rows, and numeric-share profiling."""
 
 from __future__ import annotations
 
