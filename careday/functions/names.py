@@ -47,10 +47,3 @@ def item_feature_names(items: DataFrame, prefix: str) -> DataFrame:
     named = based.select("itemid", F.when(first, F.col("base"))
                          .otherwise(F.concat(F.col("base"), F.lit("__"), F.col("itemid").cast("string"))).alias("name"))
     return named.select("itemid", F.concat(F.lit(prefix), F.col("name")).alias("feature_name"))
-
-
-def source_tag(name: str) -> str:
-    """Tag of a feature source used to disambiguate clashing columns."""
-    import re
-    tag = re.sub(r"[^0-9A-Za-z]+", "_", name).strip("_")[:40]
-    return tag or "file"

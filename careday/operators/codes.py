@@ -18,7 +18,7 @@ from careday.keys import SRC
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-_FITS: dict[tuple[int, int, int], bool] = {}
+_FITS: dict[tuple, bool] = {}
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -33,8 +33,8 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
 
 def broadcast_fits(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether the table has at most ``max_rows`` rows (counted once per session and plan)."""
-    key = (id(dim.sparkSession), dim.semanticHash(), max_rows)
+    """Whether the table has at most ``max_rows`` rows (counted once per session, plan and set of files)."""
+    key = (id(dim.sparkSession), dim.semanticHash(), frozenset(dim.inputFiles()), max_rows)
     if key not in _FITS:
         _FITS[key] = dim.limit(max_rows + 1).count() <= max_rows
     return _FITS[key]

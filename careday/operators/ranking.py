@@ -2,8 +2,9 @@
 
 ``global_rank`` numbers rows 1..n by a sort order without gathering the table
 in one task: the data is range-partitioned and sorted, each partition numbers
-its own rows, and a per-partition offset is added.  The offsets come from the
-row count of each partition: one number per partition, so the list brought to
+its own rows, and a per-partition offset is added.  The partitioned rows are
+stored first, since a range partitioning that runs twice can cut the data
+differently.  The offsets come from the row count of each partition: one number per partition, so the list brought to
 the driver is bounded by the partition count, not by the data.
 """
 
@@ -12,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from careday.session import checkpoint_root
+
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Rows numbered 1..n without gaps by ``order`` (which must be total)."""
-    parted = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    parted = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = parted.withColumn("_pos", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     sizes = sorted((r["_pid"], r["_n"]) for r in parted.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect())
     offsets, total = [], 0

@@ -17,8 +17,8 @@ serves several plans:
 * ``aggregate``: one pass, as used by streaming aggregation.
 
 Sums run over ``DECIMAL(38,12)`` so that results do not depend on the order in
-which Spark adds partitions; values or totals beyond that range fall back to a
-double sum instead of failing.
+which Spark adds partitions.  If a value does not survive the conversion
+unchanged, or a total leaves the range, the double sum is used instead.
 """
 
 from __future__ import annotations
@@ -64,17 +64,18 @@ def true_count(name: str, predicate: Column) -> Measure:
 
 def _exact_buffers(name: str, c: Column) -> tuple[tuple[tuple[str, Column], ...], tuple[tuple[str, str], ...]]:
     x = c.cast("double")
+    unchanged = F.when(x.try_cast(EXACT).cast("double") == x, F.lit(1))
     dec = F.try_sum(x.try_cast(EXACT))
     overflow = F.when(dec.isNull() & (F.count(x) > 0), F.lit(1)).otherwise(F.lit(0)).cast("long")
     parts = ((f"{name}__d", dec), (f"{name}__f", F.sum(x)), (f"{name}__n", F.count(x)),
-             (f"{name}__e", F.count(x.try_cast(EXACT))), (f"{name}__o", overflow))
+             (f"{name}__e", F.count(unchanged)), (f"{name}__o", overflow))
     merges = ((f"{name}__d", "try_sum"), (f"{name}__f", "sum"), (f"{name}__n", "sum"), (f"{name}__e", "sum"),
               (f"{name}__o", "sum"))
     return parts, merges
 
 
 def _exact_total(name: str) -> Column:
-    """The decimal sum when every value and the total fit ``EXACT``, else the double sum."""
+    """The decimal sum when ``EXACT`` holds every value unchanged and the total, else the double sum."""
     fits = ((F.col(f"{name}__e") == F.col(f"{name}__n")) & F.col(f"{name}__d").isNotNull()
             & (F.col(f"{name}__o") == 0))
     return F.when(F.col(f"{name}__n") > 0,

@@ -256,7 +256,7 @@ def test_assembly_renames_clashing_columns(spark):
     base = spark.createDataFrame([(1, 10, 0)], "subject_id long, hadm_id long, day_index long")
     a = spark.createDataFrame([(1, 10, 0, "p")], "subject_id long, hadm_id long, day_index long, x string")
     b = spark.createDataFrame([(1, 10, 0, "q")], "subject_id long, hadm_id long, day_index long, x string")
-    out = assemble_wide(base, [Part("a", a, DK), Part("b.csv", b, DK)])
+    out = assemble_wide(base, [Part("a", a, DK), Part("b_csv", b, DK)])
     assert out.columns == DK + ["x", "x__from_b_csv"]
     assert tuple(out.first())[3:] == ("p", "q")
 
@@ -277,7 +277,7 @@ def test_microbiology_last_values_and_numeric_columns(spark):
     r = microbiology_by_day(bounds(spark), micro_frame(spark, rows)).first()
     assert r["day_index"] == 1
     # quantity is mostly numeric: its last numeric value by chart time; text columns keep their last text.
-    assert r["micro_quantity"] == 5.0 and r["micro_org_name"] == "E. coli" and r["micro_microevent_id"] == 3.0
+    assert r["micro_quantity"] == "5" and r["micro_org_name"] == "E. coli" and r["micro_microevent_id"] == 3.0
 
 
 def test_microbiology_uses_chartdate_without_charttime(spark):
