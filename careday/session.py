@@ -8,7 +8,6 @@ private folder is made for the session.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -75,17 +74,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-_RUN_ID = uuid.uuid4().hex[:12]
 _OWNED: set[str] = set()
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
-    """A folder for one job's stored tables, unique to this process run.
+    """A new folder for one call of a job that stores tables.
 
-    Outputs under it may be replaced by this run (a retried step rewrites its
+    No two calls share a folder, so a later call never touches what an earlier
+    one returned.  Outputs under it may be replaced by this run (a retried step rewrites its
     own output); nothing outside such folders is ever replaced."""
     root = checkpoint_root(spark)
-    folder = f"{root}/careday/{job}/run-{_RUN_ID}-{os.getpid()}"
+    folder = f"{root}/careday/{job}/run-{uuid.uuid4().hex}"
     _OWNED.add(folder.rstrip("/"))
     return folder
 

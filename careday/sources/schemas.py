@@ -56,6 +56,21 @@ SCHEMAS: dict[str, StructType] = {
         "subject_id long, hadm_id long, pharmacy_id long, poe_id string, starttime ts, stoptime ts,"
         "drug_type string, drug string, prod_strength string, dose_val_rx string, dose_unit_rx string,"
         "doses_per_24_hrs double, route string"),
+    "inputevents": _schema(
+        "subject_id long, hadm_id long, stay_id long, starttime ts, endtime ts, storetime ts, itemid long,"
+        "amount double, amountuom string, rate double, totalamount double, ordercategoryname string,"
+        "statusdescription string"),
+    "datetimeevents": _schema(
+        "subject_id long, hadm_id long, stay_id long, charttime ts, storetime ts, itemid long, value string"),
+    "outputevents": _schema(
+        "subject_id long, hadm_id long, stay_id long, charttime ts, storetime ts, itemid long, value string,"
+        "valueuom string"),
+    "microbiologyevents": _schema(
+        "microevent_id long, subject_id long, hadm_id long, micro_specimen_id long, order_provider_id string,"
+        "chartdate ts, charttime ts, spec_itemid long, spec_type_desc string, test_seq long, storedate ts,"
+        "storetime ts, test_itemid long, test_name string, org_itemid long, org_name string, isolate_num long,"
+        "quantity string, ab_itemid long, ab_name string, dilution_text string, dilution_comparison string,"
+        "dilution_value double, interpretation string, comments string"),
 }
 
 

@@ -96,31 +96,37 @@ def lab_daily_stream_from(spark: SparkSession, events_path: str, bounds: DataFra
 def chart_item_daily_stream_from(spark: SparkSession, events_path: str, bounds: DataFrame, d_items: DataFrame,
                                  folder: str) -> DataFrame:
     """Chart item day values (every chart item of the dictionary) over a stream
-    of chart files: the greatest number, else the last charted text."""
-    from careday.plans.chart import dictionary_slice, finish_item_values, item_value_measures
+    of chart files: the greatest number, else the last charted text.  Of rows
+    charted at the same time, the one stored last counts, then the greatest text."""
+    from careday.plans.chart import ARRIVAL_FREE, dictionary_slice, finish_item_values, item_value_measures
     from careday.sources.schemas import SCHEMAS
     items = bounded_broadcast(dictionary_slice(d_items, "chartevents"))
     events = read_event_stream(spark, events_path, SCHEMAS["chartevents"]).join(items, "itemid", "left_semi")
     keys = DK + ["itemid"]
-    store = run_daily_stream(events, bounds, F.col("charttime"), item_value_measures(), f"{folder}/store",
+    store = run_daily_stream(events, bounds, F.col("charttime"), item_value_measures(F.struct(*ARRIVAL_FREE)), f"{folder}/store",
                              f"{folder}/checkpoint", extra_keys=["itemid"],
                              finish=lambda agg: finish_item_values(agg, keys))
     return store.read().select(*keys, "value_num", "value_text")
 
 
-def lab_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lab results table of ``data_dir`` read as a stream into day features."""
+def lab_daily_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The lab results table of ``data_dir`` read as a stream into day features.
+
+    Progress and day rows are kept in ``folder``; a later call with the same
+    folder, also from another process, goes on from there.  Without one, each
+    call starts afresh."""
     from careday.plans.common import bounds
     from careday.session import job_folder
     from careday.sources.tables import table_path
     return lab_daily_stream_from(spark, table_path(data_dir, "labevents"), bounds(spark, data_dir),
-                                 job_folder(spark, "lab_daily_stream"))
+                                 folder or job_folder(spark, "lab_daily_stream"))
 
 
-def chart_item_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chart table of ``data_dir`` read as a stream into item day values."""
+def chart_item_daily_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The chart table of ``data_dir`` read as a stream into item day values (``folder`` as in ``lab_daily_stream``)."""
     from careday.plans.common import bounds, table
     from careday.session import job_folder
     from careday.sources.tables import table_path
     return chart_item_daily_stream_from(spark, table_path(data_dir, "chartevents"), bounds(spark, data_dir),
-                                        table(spark, data_dir, "d_items"), job_folder(spark, "chart_item_daily_stream"))
+                                        table(spark, data_dir, "d_items"),
+                                        folder or job_folder(spark, "chart_item_daily_stream"))
