@@ -1,16 +1,17 @@
 """Microbiology features: the last value of every column per admission day.
 
-Seven candidate columns output their last numeric value when more than 1% of
-all rows hold a number; every other column outputs its last non-null value.
-"Last" follows chart time (null times last, ties in file order).  The day
-comes from ``charttime``; only a table without that column uses ``chartdate``.
+Seven candidate columns prefer numbers when more than 1% of all rows hold one:
+they output the day's last numeric value, or its last text if the day has no
+number.  Every other column outputs its last non-null value.  "Last" follows
+chart time (null times last, ties in file order).  The day comes from
+``charttime``, or from ``chartdate`` if no row has a ``charttime``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType
 
 from careday.functions.ordering import by_time
 from careday.functions.text import plain_number, trim_blanks
@@ -40,16 +41,29 @@ def numeric_columns(micro: DataFrame, candidates: list[str] = NUMERIC_CANDIDATES
     return [c for c in present if rows and row[c] / rows > threshold]
 
 
+def _last_number_or_text(name: str, c: str, number: Column, order: list[Column]) -> R.Measure:
+    """The day's last text that is a number, else its last text."""
+    text = F.col(c)
+    numbers = R.last_non_null(f"{name}__number", F.when(number.isNotNull(), trim_blanks(text)), order)
+    texts = R.last_non_null(f"{name}__text", text, order)
+    last = F.coalesce(numbers.outputs[0][1], texts.outputs[0][1])
+    return R.Measure(numbers.partial + texts.partial, numbers.merge + texts.merge, ((name, last),))
+
+
 def microbiology_by_day(bounds_df: DataFrame, micro: DataFrame) -> DataFrame:
-    """Per admission day: the last non-null value of every microbiology column, as numbers for the
-    mostly numeric candidate columns."""
-    time_col = "charttime" if "charttime" in micro.columns else "chartdate"
+    """Per admission day: the last non-null value of every microbiology column, numbers first for
+    the mostly numeric candidate columns."""
+    timed = "charttime" in micro.columns and micro.where("charttime is not null").limit(1).count()
+    time_col = "charttime" if timed else "chartdate"
     numeric = set(numeric_columns(micro))
     order = by_time(time_col)
     measures = []
     for c in micro.columns:
         if c in AK or c == SRC:
             continue
-        value = _as_number(micro, c) if c in numeric else F.col(c)
-        measures.append(R.last_non_null(f"micro_{c}", value, order))
+        if c in numeric and isinstance(micro.schema[c].dataType, StringType):
+            measures.append(_last_number_or_text(f"micro_{c}", c, _as_number(micro, c), order))
+        else:
+            value = _as_number(micro, c) if c in numeric else F.col(c)
+            measures.append(R.last_non_null(f"micro_{c}", value, order))
     return R.rollup_by_day(micro, bounds_df, F.col(time_col), measures)
