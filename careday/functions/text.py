@@ -91,8 +91,8 @@ def clean_text(c: str | Column, sentinels: list[str], trim: bool = True) -> Colu
 
 
 def normalize_code(c: str | Column) -> Column:
-    """Code for matching: trimmed, upper case, all dots removed."""
-    return F.replace(F.upper(trim_blanks(c)), F.lit("."), F.lit(""))
+    """Code for matching: all dots removed, trimmed, upper case."""
+    return F.upper(trim_blanks(F.replace(col_(c), F.lit("."), F.lit(""))))
 
 
 def pattern_flag(c: str | Column, regex: str) -> Column:

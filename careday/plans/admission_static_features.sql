@@ -1,10 +1,10 @@
 WITH dict AS (
   SELECT code, icd_version, arg_max_null(long_title, rn) AS long_title
-  FROM (SELECT replace(upper(trim(icd_code, ' ' || chr(9))), '.', '') AS code, icd_version, long_title, row_number() OVER () AS rn FROM d_icd_diagnoses)
+  FROM (SELECT upper(trim(replace(icd_code, '.', ''), ' ' || chr(9))) AS code, icd_version, long_title, row_number() OVER () AS rn FROM d_icd_diagnoses)
   GROUP BY code, icd_version),
 codes AS (
-  SELECT DISTINCT replace(upper(trim(icd_code, ' ' || chr(9))), '.', '') AS norm_code, icd_version FROM diagnoses_icd
-  WHERE icd_code IS NOT NULL AND replace(upper(trim(icd_code, ' ' || chr(9))), '.', '') <> ''),
+  SELECT DISTINCT upper(trim(replace(icd_code, '.', ''), ' ' || chr(9))) AS norm_code, icd_version FROM diagnoses_icd
+  WHERE icd_code IS NOT NULL AND upper(trim(replace(icd_code, '.', ''), ' ' || chr(9))) <> ''),
 cand AS (
   SELECT norm_code, icd_version, 0 AS prio, norm_code AS c FROM codes
   UNION ALL SELECT norm_code, icd_version, 1, ltrim(norm_code, '0') FROM codes
@@ -30,7 +30,7 @@ bounds AS (
   FROM admissions WHERE admittime IS NOT NULL AND subject_id IS NOT NULL AND hadm_id IS NOT NULL
   GROUP BY subject_id, hadm_id),
 dx AS (
-  SELECT subject_id, hadm_id, seq_num, icd_version, replace(upper(trim(icd_code, ' ' || chr(9))), '.', '') AS norm_code, row_number() OVER () AS rn
+  SELECT subject_id, hadm_id, seq_num, icd_version, upper(trim(replace(icd_code, '.', ''), ' ' || chr(9))) AS norm_code, row_number() OVER () AS rn
   FROM diagnoses_icd),
 f AS (
   SELECT dx.*, l.long_title FROM dx

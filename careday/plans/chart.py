@@ -8,7 +8,7 @@ number, else the last charted text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careday.functions.names import item_feature_names
@@ -16,8 +16,8 @@ from careday.functions.ordering import by_time
 from careday.functions.text import (CHART_TEXT_MISSING, NUMERIC_MISSING, null_if_in, real,
                                     resolve_numeric_first, trim_blanks)
 from careday.keys import DK
+from careday.operators import codes as sized
 from careday.operators import rollup as R
-from careday.operators.codes import bounded_broadcast
 from careday.operators.pivot import fold_items, unfold_items
 from careday.operators.ranking import global_rank
 from careday.plans.common import bounds, raw, table
@@ -59,7 +59,12 @@ def kept_chart_items(d_items: DataFrame, events: DataFrame, drop_sparse: bool =
     return items
 
 
-def item_value_measures(tie: str | None = None) -> list[R.Measure]:
+# Breaks ties of rows charted at the same time without looking at file order, so
+# that the outcome does not depend on how rows arrive.
+ARRIVAL_FREE = ("storetime", "value")
+
+
+def item_value_measures(tie: Column | None = None) -> list[R.Measure]:
     """Per day and item: the greatest number (stored number first, then the number in the text), and
     the last row's text by chart time (null times last, ties by ``tie``)."""
     order = by_time("charttime") if tie is None else by_time("charttime", tie)
@@ -74,11 +79,16 @@ def finish_item_values(daily: DataFrame, keys: list[str]) -> DataFrame:
     return daily.select(*keys, "value_num", text.alias("value_text"))
 
 
-def chart_items_by_day(bounds_df: DataFrame, events: DataFrame, items: DataFrame) -> DataFrame:
+def chart_items_by_day(bounds_df: DataFrame, events: DataFrame, items: DataFrame, dictionary: DataFrame | None = None,
+                       tie: Column | None = None) -> DataFrame:
     """Per admission day and kept item: the greatest number (stored number first,
-    then the number in the text), else the last row's text by chart time."""
-    kept = events.join(bounded_broadcast(items), "itemid", "left_semi")
-    daily = R.rollup_by_day(kept, bounds_df, F.col("charttime"), item_value_measures(), extra_keys=["itemid"])
+    then the number in the text), else the last row's text by chart time.
+
+    ``dictionary`` is a table at least as long as ``items`` that is cheap to
+    count; its size decides whether the items are broadcast."""
+    fits = sized.broadcast_fits(items if dictionary is None else dictionary)
+    kept = events.join(F.broadcast(items) if fits else items, "itemid", "left_semi")
+    daily = R.rollup_by_day(kept, bounds_df, F.col("charttime"), item_value_measures(tie), extra_keys=["itemid"])
     return finish_item_values(daily, DK + ["itemid"])
 
 
@@ -103,7 +113,7 @@ def chart_item_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per admission day and kept chart item: the day's largest number, else the last charted text."""
     events = table(spark, data_dir, "chartevents")
     items = kept_chart_items(raw(spark, data_dir, "d_items"), raw(spark, data_dir, "chartevents"))
-    return chart_items_by_day(bounds(spark, data_dir), events, items)
+    return chart_items_by_day(bounds(spark, data_dir), events, items, dictionary=raw(spark, data_dir, "d_items"))
 
 
 def chart_item_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:

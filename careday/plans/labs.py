@@ -10,6 +10,7 @@ from careday.functions.text import (NUMERIC_MISSING, clean_numeric, clean_text,
                                     day_index, resolve_numeric_first, resolve_text_first)
 from careday.keys import AK, SRC
 from careday.operators import rollup as R
+from careday.operators.codes import bounded_broadcast
 from careday.plans.common import bounds, raw, table
 
 VANCOMYCIN_ITEMID = 610050
@@ -99,7 +100,7 @@ def lab_event_day_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lab result of a known admission with its day index and whether that
     day lies past the admission's last spine day."""
     labs = raw(spark, data_dir, "labevents").select("labevent_id", *AK, "charttime")
-    j = labs.join(bounds(spark, data_dir), AK, "inner")
+    j = labs.join(bounded_broadcast(bounds(spark, data_dir)), AK, "inner")
     d = day_index(F.to_date("charttime"), F.col("admit_date"))
     return j.select("labevent_id", d.alias("day_index"), (d > F.col("last_day")).alias("past_last_day"))
 
