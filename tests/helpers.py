@@ -10,7 +10,8 @@ from pathlib import Path
 import duckdb
 
 RAW_TABLES = ["admissions", "icustays", "transfers", "chartevents", "d_items", "labevents", "diagnoses_icd",
-              "d_icd_diagnoses", "procedures_icd", "d_icd_procedures", "drgcodes", "prescriptions"]
+              "d_icd_diagnoses", "procedures_icd", "d_icd_procedures", "drgcodes", "prescriptions", "inputevents", "datetimeevents", "outputevents",
+              "microbiologyevents"]
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "careday" / "plans"
 

@@ -13,9 +13,8 @@ from careday.keys import DK
 from careday.plans import admissions as A
 from careday.plans.common import bounds, table
 from careday.plans.incremental import DailyFeatureStore, run_batches, daily_features
-from careday.plans.labs import other_labs_by_day, lab_measures
+from careday.plans.labs import other_labs_by_day
 from careday.plans.medications import provider_orders_by_day
-from careday.sources.schemas import SCHEMAS
 from careday.session import job_folder
 from careday.sources.store import KeyedStore, append_batch, read_batches, read_csv_export, replace_table
 from careday.sources.tables import MissingColumnsError, table_path
@@ -145,11 +144,10 @@ def test_incremental_refresh_equals_full_rebuild_and_reruns_cleanly(spark, sf000
     same_as_full(run_batches(store, batches))
     store.apply(1, *batches[1][1:])
     same_as_full(store.read())
-    assert lab_measures is not None and SCHEMAS
 
 
 def test_chart_stream_updates_day_rows_as_files_arrive(spark, sf0001, scratch):
-    from careday.plans.chart import chart_items_by_day, dictionary_slice
+    from careday.plans.chart import ARRIVAL_FREE, chart_items_by_day, dictionary_slice
     from careday.streaming.daily import chart_item_daily_stream_from
     chart = spark.read.parquet(table_path(sf0001, "chartevents"))
     d_items = spark.read.parquet(table_path(sf0001, "d_items"))
@@ -166,6 +164,6 @@ def test_chart_stream_updates_day_rows_as_files_arrive(spark, sf0001, scratch):
     batch_input = (spark.read.parquet(inbox)
                    .withColumn("src_order", F.struct(F.col("_metadata.file_path").alias("file"),
                                                      F.col("_metadata.row_index").alias("row"))))
-    expected = chart_items_by_day(b, batch_input, dictionary_slice(d_items, "chartevents"))
+    expected = chart_items_by_day(b, batch_input, dictionary_slice(d_items, "chartevents"), tie=F.struct(*ARRIVAL_FREE))
     assert streamed.count() == streamed.select(*DK, "itemid").distinct().count()
     assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
