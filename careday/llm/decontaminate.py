@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from careday.llm.arrow import map_texts
+from careday.llm.arrow import map_texts, texts_of
 
 WINDOW = 10
 #: Characters of benchmark text whose windows a task holds at once; a larger
@@ -157,7 +157,7 @@ def _cleaner(items: Broadcast, window: int, drop_share: float) -> Callable:
     def cleaned(texts: pa.Array) -> pa.Array:
         if not index:
             index.append(WindowIndex(items.value, window))
-        rows = [clean(text) for text in texts.cast(pa.binary()).to_pylist()]
+        rows = [clean(text) for text in texts_of(texts)]
         kept, left = (list(column) for column in zip(*rows, strict=True)) if rows else ([], [])
         return pa.StructArray.from_arrays([pa.array(kept, pa.bool_()), pa.array(left, pa.binary()).cast(pa.string())],
                                           ["kept", "text"])

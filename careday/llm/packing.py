@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careday.llm.arrow import slices
 from careday.session import checkpoint_root
 
 SEQUENCE_TOKENS = 2048
@@ -84,7 +85,7 @@ def _place(tokenizer_file: str, end_token: int):
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, at = WordEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
         end = np.array([end_token], "<u4").tobytes()
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             ids = [encoder.encode(text or "") + end for text in batch.column(1).to_pylist()]
             sizes = np.array([len(x) // 4 for x in ids], np.int64)
             starts = at + np.cumsum(sizes) - sizes
@@ -104,7 +105,7 @@ def _place(tokenizer_file: str, end_token: int):
 def _cut(length: int, bases: dict[int, int]):
     """Cut documents at the windows' edges."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             of, pieces = [], {name: [] for name in ("start", "length", "doc_tokens", "sequence_id", "offset", "tokens")}
             columns = (batch.column(name).to_pylist() for name in ("part", "at", "size", "narrow", "tokens"))
             for row, (part, at, size, narrow, tokens) in enumerate(zip(*columns)):

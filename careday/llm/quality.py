@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careday.llm.arrow import texts_of
 from careday.llm.labelled import in_fold, labelled_sample
 
 #: Labelled documents of each class that are used at most: half for the dictionaries, half to calibrate.
@@ -125,7 +126,7 @@ def quality_score(spark: SparkSession, model: QualityModel, text: Column) -> Col
     def score(texts: pa.Array) -> pa.Array:
         if not meters:
             meters.append(CompressionMeter(held.value.dictionaries))
-        measured = [meters[0].measure(text or b"") for text in texts.cast(pa.binary()).to_pylist()]
+        measured = [meters[0].measure(text or b"") for text in texts_of(texts)]
         return pa.array(held.value.calibrated(np.array(measured, float).reshape(-1, 2)), pa.float64())
 
     return F.arrow_udf(score, "double")(text)
