@@ -1,11 +1,12 @@
 """Personal data spans; all names, addresses and numbers are made up for the tests."""
 
+import hashlib
 import random
 import re
 
 import pytest
 
-from careday.llm.personal_data import find, identifiers, personal_data
+from careday.llm.personal_data import find, identifiers, personal_data, personal_data_spans
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -72,3 +73,14 @@ def test_table(spark):
     got = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data(docs).collect()}
     assert got == {1: [], 2: [], 3: [("email", 2, 8, False)]}
     assert personal_data(docs.limit(0)).collect() == []
+
+
+def test_digest_of_all_documents(spark, data_root):
+    docs = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect()}
+    out = personal_data_spans(spark, f"{data_root}/sf0.001").collect()
+    assert len(out) == len(docs) and any(r.n_email for r in out) and any(r.n_phone for r in out)
+    for r in out:
+        base = list(plain_identifiers(docs[r.doc_id]))
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(sum(k == kind for k, _, _ in base) for kind in PATTERNS)
+        assert r.base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in base).encode()).hexdigest()
+        assert {f"{k}:{a}:{b}" for k, a, b in base} <= set(r.spans.split(",")) | set(() if base else [""])
