@@ -8,14 +8,14 @@ number, else the last charted text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careday.functions.names import item_feature_names
 from careday.functions.ordering import by_time
 from careday.functions.text import (CHART_TEXT_MISSING, NUMERIC_MISSING, null_if_in, real,
                                     resolve_numeric_first, trim_blanks)
-from careday.keys import DK
+from careday.keys import AK, DK
 from careday.operators import codes as sized
 from careday.operators import rollup as R
 from careday.operators.pivot import fold_items, unfold_items
@@ -116,6 +116,29 @@ def chart_item_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return chart_items_by_day(bounds(spark, data_dir), events, items, dictionary=raw(spark, data_dir, "d_items"))
 
 
+def carry_forward(bounds_df: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per admission, item and spine day: the latest value charted so far and its age in days.
+
+    An item's rows run from its first day with a value to the admission's last
+    spine day.  Number and text both come from the same day.  Each value is
+    repeated up to the day before the next one, so a window only ever orders
+    the days of one item in one admission."""
+    item = AK + ["itemid"]
+    known = daily.where(F.col("value_num").isNotNull() | F.col("value_text").isNotNull())
+    following = F.lead("day_index").over(Window.partitionBy(*item).orderBy("day_index"))
+    held = (known.withColumn("_next", following)
+            .join(sized.bounded_broadcast(bounds_df.select(*AK, "last_day")), AK)
+            .withColumn("_until", F.coalesce(F.col("_next") - 1, F.col("last_day"))))
+    days = held.select(*AK, F.col("day_index").alias("_since"), "itemid", "value_num", "value_text",
+                       F.explode(F.sequence("day_index", "_until")).alias("day_index"))
+    return days.select(*DK, "itemid", "value_num", "value_text", (F.col("day_index") - F.col("_since")).alias("days_old"))
+
+
+def chart_items_carried_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily chart items without gaps: the latest value known on each day and its age (see ``carry_forward``)."""
+    return carry_forward(bounds(spark, data_dir), chart_item_daily(spark, data_dir))
+
+
 def chart_item_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """A unique, safe ``chartevents_`` column name for every kept chart item."""
     events = raw(spark, data_dir, "chartevents")
