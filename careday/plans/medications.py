@@ -17,7 +17,11 @@ from careday.functions.text import (ADMIN_PATTERN, ORDER_PROVIDER_MISSING, ORDER
 from careday.keys import AK, DK
 from careday.operators import rollup as R
 from careday.operators.setops import union_batches
+from careday.operators.spine import admission_bounds, day_spine
 from careday.plans.common import bounds, table
+from careday.session import job_folder
+from careday.sources.csv import ingest_csv
+from careday.sources.schemas import SCHEMAS
 from careday.sources.tables import conform_schema
 
 
@@ -168,3 +172,27 @@ def prescriptions_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per admission day of the prescriptions in ``data_dir``."""
     return prescriptions_by_day(bounds(spark, data_dir), table(spark, data_dir, "prescriptions"))
 
+
+def medications_by_day(admissions: DataFrame, rx: DataFrame, pharmacy: DataFrame, emar: DataFrame) -> DataFrame:
+    """Every spine day with its prescription, pharmacy and administration features side by side."""
+    b = admission_bounds(admissions)
+    days = day_spine(admissions).select(*DK)
+    for features in (prescriptions_by_day(b, rx), pharmacy_by_day(b, pharmacy), emar_by_day(b, emar)):
+        days = days.join(features, DK, "left")
+    return days
+
+
+# Columns that the medication features cannot do without, by table.
+MEDICATION_EXTRACTS = {"admissions": ["admittime", "dischtime"], "prescriptions": ["starttime", "drug"],
+                       "pharmacy": ["starttime", "medication"], "emar": ["charttime", "event_txt"]}
+
+
+def medications_from_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """The daily medication features straight from CSV extracts: ``<csv_dir>/<table>.csv``, a file or folder of files.
+
+    Each extract is loaded once into a typed table in the job's folder; rows
+    whose keys or times cannot be read are set aside there (see ``ingest_csv``)."""
+    folder = job_folder(spark, "medications_from_csv")
+    loaded = [ingest_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", SCHEMAS[name], f"{folder}/{name}", AK, required)
+              for name, required in MEDICATION_EXTRACTS.items()]
+    return medications_by_day(*loaded)

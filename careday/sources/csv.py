@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StringType, StructType
+from pyspark.sql.types import BooleanType, DataType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from careday.keys import SRC
+from careday.sources.store import EMPTY_TEXT, replace_table
+from careday.sources.tables import require_columns
 
 # Text read as missing by default: the usual CSV placeholders for "no value"
 # (as the common pandas reader treats them).
@@ -43,30 +45,59 @@ def typed(text: Column, dtype: DataType) -> Column:
     return F.trim(text).try_cast(dtype)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType,
-             null_tokens: list[str] | None = None, ordered: bool = True) -> DataFrame:
+def _text_rows(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """The fields of headered CSV files as text; quoted empty fields come back as ``EMPTY_TEXT``."""
+    reader = spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
+    if multi_line:
+        reader = reader.option("multiLine", True).option("lineSep", "\n")
+    return reader.option("nullValue", "").option("emptyValue", EMPTY_TEXT).csv(path)
+
+
+def _field(name: str, tokens: list[str]) -> Column:
+    """A field's text, null when absent or a placeholder."""
+    text = F.when(F.col(f"`{name}`") == EMPTY_TEXT, "").otherwise(F.col(f"`{name}`"))
+    return F.when(~text.isin(tokens), text) if tokens else text
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, null_tokens: list[str] | None = None,
+             ordered: bool = True, multi_line: bool = False) -> DataFrame:
     """Read headered CSV files as the columns of ``schema``.
 
     Columns of the schema absent from the header read as null; other header
-    columns are dropped.  Quoted fields may span lines; a doubled quote inside
-    quotes is a quote.
+    columns are dropped.  A doubled quote inside quotes is a quote.  Large files
+    are split over tasks; where quoted fields span lines, set ``multi_line``,
+    which reads each file in one task.
     """
     tokens = DEFAULT_NULL_TOKENS if null_tokens is None else null_tokens
-    text = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-            .option("inferSchema", False).csv(path))
-    if ordered:
-        text = text.withColumn(SRC, csv_order())
-    cols = []
-    for field in schema.fields:
-        if field.name in text.columns:
-            raw = F.col(f"`{field.name}`")
-            value = F.when(~F.coalesce(raw.isin(tokens), F.lit(False)), raw)
-            cols.append(typed(value, field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    if ordered:
-        cols.append(F.col(SRC))
-    return text.select(*cols)
+    text = _text_rows(spark, path, multi_line)
+    cols = [(typed(_field(f.name, tokens), f.dataType) if f.name in text.columns else F.lit(None).cast(f.dataType))
+            .alias(f.name) for f in schema.fields]
+    return text.select(*cols, *([csv_order().alias(SRC)] if ordered else []))
+
+
+def ingest_csv(spark: SparkSession, path: str, schema: StructType, folder: str, keys: list[str],
+               required: list[str] | None = None, null_tokens: list[str] | None = None,
+               multi_line: bool = True) -> DataFrame:
+    """Load a CSV extract once into a typed table under ``folder`` and return its usable rows.
+
+    Columns are matched by name.  A missing key or ``required`` column fails the
+    job; other absent columns are null.  Rows lacking a key, or whose key or time
+    cannot be read, are set aside in the partition ``rejected=true`` with the
+    reason.  Text is kept as written, unless ``null_tokens`` names placeholders."""
+    text = _text_rows(spark, path, multi_line)
+    require_columns(text.columns, [*keys, *(required or [])], path)
+    tokens = null_tokens or []
+    present = [f for f in schema.fields if f.name in text.columns]
+    values = {f.name: typed(_field(f.name, tokens), f.dataType) for f in present}
+    reasons = [F.when(_field(k, tokens).isNull(), F.lit(f"no {k}")) for k in keys]
+    reasons += [F.when(_field(f.name, tokens).isNotNull() & values[f.name].isNull(),
+                       F.concat(F.lit(f"unreadable {f.name}: "), _field(f.name, tokens)))
+                for f in present if f.name in keys or isinstance(f.dataType, TimestampNTZType)]
+    cols = [values.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields]
+    rows = text.select(*cols, csv_order().alias(SRC), F.coalesce(*reasons).alias("reason"))
+    replace_table(rows.withColumn("rejected", F.col("reason").isNotNull()), folder, partition_by=["rejected"])
+    kind = StructType([*rows.schema.fields, StructField("rejected", BooleanType())])
+    return spark.read.schema(kind).parquet(folder).where(~F.col("rejected")).drop("rejected", "reason")
 
 
 def coerce_keys(df: DataFrame, keys: list[str], required: list[str] | None = None) -> DataFrame:

@@ -56,6 +56,22 @@ SCHEMAS: dict[str, StructType] = {
         "subject_id long, hadm_id long, pharmacy_id long, poe_id string, starttime ts, stoptime ts,"
         "drug_type string, drug string, prod_strength string, dose_val_rx string, dose_unit_rx string,"
         "doses_per_24_hrs double, route string"),
+    "services": _schema(
+        "subject_id long, hadm_id long, transfertime ts, prev_service string, curr_service string"),
+    "pharmacy": _schema(
+        "subject_id long, hadm_id long, pharmacy_id long, starttime ts, stoptime ts, medication string, route string,"
+        "verifiedtime ts, entertime ts, fill_quantity string"),
+    "emar": _schema(
+        "subject_id long, hadm_id long, emar_id string, charttime ts, medication string, event_txt string"),
+    "poe": _schema(
+        "subject_id long, hadm_id long, poe_id string, ordertime ts, order_type string, order_subtype string,"
+        "transaction_type string, order_provider_id string, order_status string"),
+    "ingredientevents": _schema(
+        "subject_id long, hadm_id long, stay_id long, starttime ts, endtime ts, storetime ts, itemid long,"
+        "amount double, amountuom string, rate double, statusdescription string"),
+    "procedureevents": _schema(
+        "subject_id long, hadm_id long, stay_id long, starttime ts, endtime ts, storetime ts, itemid long,"
+        "value double, valueuom string, location string, ordercategoryname string"),
     "inputevents": _schema(
         "subject_id long, hadm_id long, stay_id long, starttime ts, endtime ts, storetime ts, itemid long,"
         "amount double, amountuom string, rate double, totalamount double, ordercategoryname string,"

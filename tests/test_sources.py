@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from careday.keys import AK
 from careday.operators.columns import ManyToOneError, attach_static, project_columns, relabel_items
 from careday.operators.quality import filter_audit
-from careday.sources.csv import coerce_keys, read_csv
+from careday.session import job_folder
+from careday.sources.csv import coerce_keys, ingest_csv, read_csv
 from careday.sources.schemas import SCHEMAS
 from careday.sources.store import export_csv
-from careday.sources.tables import read_table
+from careday.sources.tables import MissingColumnsError, read_table
 
 
 def test_csv_reads_types_tokens_and_file_order(spark, scratch):
@@ -24,7 +25,7 @@ def test_csv_reads_types_tokens_and_file_order(spark, scratch):
     path = f"{scratch}/chart.csv"
     with open(path, "w") as f:
         f.write(text)
-    df = read_csv(spark, path, SCHEMAS["chartevents"])
+    df = read_csv(spark, path, SCHEMAS["chartevents"], multi_line=True)
     rows = df.orderBy("src_order").collect()
     assert [r["hadm_id"] for r in rows] == [10, 10, 20]
     assert rows[0]["value"] == 'say "hi"\nthere' and rows[0]["valuenum"] == 1.5
@@ -38,10 +39,9 @@ def test_csv_reads_types_tokens_and_file_order(spark, scratch):
 def test_csv_export_reads_back_as_the_same_table(spark, sf0001, scratch):
     labs = read_table(spark, sf0001, "labevents", ordered=False)
     export_csv(labs, f"{scratch}/labs")
-    back = read_csv(spark, f"{scratch}/labs", SCHEMAS["labevents"], null_tokens=[], ordered=False)
-    empty_to_null = [F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c)
-                     for c, t in labs.dtypes]
-    assert back.select(*empty_to_null).exceptAll(labs.select(*empty_to_null)).count() == 0
+    back = read_csv(spark, f"{scratch}/labs", SCHEMAS["labevents"], null_tokens=[], ordered=False,
+                    multi_line=True)
+    assert back.exceptAll(labs).count() == 0
     assert back.count() == labs.count()
 
 
@@ -90,3 +90,27 @@ def test_csv_file_order_across_files(spark, scratch):
             f.write("subject_id,hadm_id\n" + "".join(f"1,{i}\n" for i in ids))
     df = read_csv(spark, folder, SCHEMAS["admissions"])
     assert [r["hadm_id"] for r in df.orderBy("src_order").collect()] == [20, 40, 5, 30, 10]
+
+
+def test_texts_survive_the_way_through_csv(spark, scratch):
+    # Made-up texts that CSV readers tend to change.
+    texts = ["", None, " a ", "a,b", 'say "hi"', '"', '""', "two\nlines", "cr\rhere", "crlf\r\n", "\\", '\\"', "NA", "nan", "#x", "\t",
+             "'", "\n", "é漢😀"]
+    labs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "labevent_id long, value string")
+    export_csv(labs.coalesce(1), f"{scratch}/texts")
+    back = read_csv(spark, f"{scratch}/texts", labs.schema, null_tokens=[], multi_line=True)
+    assert [r["value"] for r in back.orderBy("src_order").collect()] == texts
+
+
+def test_ingest_sets_unreadable_rows_aside(spark, scratch):
+    # Made-up extract without the optional columns.
+    with open(f"{scratch}/emar.csv", "w") as f:
+        f.write("hadm_id,subject_id,charttime,event_txt\n10,1,2150-01-01 10:00:00,Given\n10,x,2150-01-01 10:00:00,Given\n"
+                "10,1,soon,Given\n,1,,Given\n10.0,1,,NA\n")
+    folder = job_folder(spark, "ingest_test")
+    rows = ingest_csv(spark, f"{scratch}/emar.csv", SCHEMAS["emar"], folder, AK, ["charttime"]).orderBy("src_order").collect()
+    assert [(r["hadm_id"], r["event_txt"], r["medication"]) for r in rows] == [(10, "Given", None), (10, "NA", None)]
+    aside = spark.read.parquet(folder).where("rejected = 'true'").orderBy("src_order").collect()
+    assert [r["reason"] for r in aside] == ["unreadable subject_id: x", "unreadable charttime: soon", "no hadm_id"]
+    with pytest.raises(MissingColumnsError):
+        ingest_csv(spark, f"{scratch}/emar.csv", SCHEMAS["emar"], folder, AK, ["medication"])
