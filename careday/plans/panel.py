@@ -7,10 +7,11 @@ procedures, DRG, transfers, services, prescriptions, pharmacy, medication
 administrations, ingredients, inputs, ICU procedures, microbiology, datetime
 items, output items, provider orders, other labs.
 
-Tables a site does not have are simply left out: ``extra`` maps the optional
-event tables (``services``, ``pharmacy``, ``emar``, ``ingredientevents``,
-``inputevents``, ``procedureevents``, ``microbiologyevents``,
-``datetimeevents``, ``outputevents``, ``poe``) to raw DataFrames.
+The optional event tables (``services``, ``pharmacy``, ``emar``,
+``ingredientevents``, ``inputevents``, ``procedureevents``,
+``microbiologyevents``, ``datetimeevents``, ``outputevents``, ``poe``) take part
+when the data folder holds them; those a site does not have are left out.
+``extra`` gives such a table as a raw DataFrame instead.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from careday.plans.medications import (emar_by_day, ingredients_by_day, inputs_b
                                        prescriptions_by_day, procedure_events_by_day, provider_orders_by_day)
 from careday.plans.microbiology import microbiology_by_day
 from careday.plans.stays import icu_by_day, services_by_day, transfers_by_day
+from careday.sources.tables import has_table
 
 # Feature tables written at the same time when staging; Spark runs their jobs side by
 # side, so small stages of one table fill the slots another leaves idle.
@@ -55,11 +57,13 @@ def per_day(spine_keys: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def panel_parts(spark: SparkSession, data_dir: str, extra: dict[str, DataFrame] | None = None) -> list[Part]:
-    """Feature tables in panel order; optional sources only when given."""
+    """Feature tables in panel order; optional sources only when given or stored in ``data_dir``."""
     extra = dict(extra or {})
     unknown = set(extra) - set(OPTIONAL_SOURCES)
     if unknown:
         raise ValueError(f"unknown panel sources: {', '.join(sorted(unknown))}")
+    extra |= {name: table(spark, data_dir, name) for name in OPTIONAL_SOURCES
+              if name not in extra and has_table(spark, data_dir, name)}
     b = shared_bounds(spark, data_dir)
     a = anchor(spark, data_dir)
     keys = day_spine(table(spark, data_dir, "admissions")).select(*DK)
@@ -130,7 +134,7 @@ def stage_parts(spark: SparkSession, parts: list[Part], folder: str) -> list[Par
 
 def admission_day_panel_with(spark: SparkSession, data_dir: str, extra: dict[str, DataFrame] | None = None,
                              staging: str | None = None) -> DataFrame:
-    """The wide table from the tables in ``data_dir`` plus optional event tables.
+    """The wide table from the tables in ``data_dir`` and the given optional event tables.
 
     With ``staging`` (a folder on shared storage), the feature tables are
     stored there before they are joined (see ``stage_parts``)."""

@@ -8,6 +8,7 @@ explicitly.  Column pruning drops it when a plan does not use it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -16,6 +17,10 @@ from careday.keys import SRC
 from careday.sources.schemas import SCHEMAS
 
 
+# Spark's error conditions for a path that is absent and for one without files.
+NOTHING_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 class MissingColumnsError(ValueError):
     """A source lacks a column the job cannot work without."""
 
@@ -36,6 +41,16 @@ def stored_columns(spark: SparkSession, path: str) -> list[str]:
     return spark.read.parquet(path).columns
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds a table; any failure but its absence is raised."""
+    try:
+        return bool(stored_columns(spark, table_path(data_dir, name)))
+    except AnalysisException as error:
+        if error.getCondition() in NOTHING_STORED:
+            return False
+        raise
+
+
 def require_columns(found: list[str], required: list[str], what: str) -> None:
     """Fail when a required column is absent."""
     missing = [c for c in required if c not in found]

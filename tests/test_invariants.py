@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from careday.operators.spine import day_spine
 from careday.plans import chart, codes, labs, medications, quality, stays
 from careday.plans.common import table
 from careday.plans.panel import admission_day_panel
+from careday.sources.schemas import SCHEMAS
+from tests.helpers import frame
 
 DAILY = [stays.icu_daily, stays.transfers_daily, labs.vanco_daily, labs.other_labs_daily,
          codes.procedures_daily, medications.prescriptions_daily]
@@ -95,11 +99,26 @@ def test_panel_csv_export_reads_back_as_the_panel(spark, sf0001):
     back = admission_day_panel_csv(spark, sf0001)
     panel = admission_day_panel(spark, sf0001)
     assert back.columns == panel.columns
-    text = [c for c, t in panel.dtypes if t == "string"]
-
-    def blank_as_null(df):
-        return df.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) if c in text
-                           else F.col(f"`{c}`") for c in df.columns])
-
     assert back.count() == panel.count()
-    assert blank_as_null(back).exceptAll(blank_as_null(panel)).count() == 0
+    assert back.exceptAll(panel).count() == 0
+
+
+def test_panel_takes_every_optional_table_in_the_folder(spark, sf0001, scratch):
+    # Made-up rows for the tables that the test data lack.
+    first = table(spark, sf0001, "admissions").where("admittime IS NOT NULL").orderBy("hadm_id").first()
+    at = {"subject_id": first["subject_id"], "hadm_id": first["hadm_id"]}
+    day = {name: first["admittime"] for name in ("transfertime", "starttime", "charttime", "ordertime")}
+    made = {"services": {"curr_service": "MED"}, "pharmacy": {"medication": "Aspirin"}, "emar": {"event_txt": "Given"},
+            "poe": {"poe_id": "p1", "order_type": "Lab"}, "ingredientevents": {"statusdescription": "Done"},
+            "procedureevents": {"location": "Arm"}}
+    for name in SCHEMAS:
+        if name in made:
+            frame(spark, name, [at | day | made[name]]).drop("src_order").write.parquet(f"{scratch}/{name}.parquet")
+        else:
+            os.symlink(f"{sf0001}/{name}.parquet", f"{scratch}/{name}.parquet")
+    row = admission_day_panel(spark, scratch).where("services_curr_service IS NOT NULL").first()
+    assert (row["hadm_id"], row["day_index"]) == (first["hadm_id"], 0)
+    assert [row[c] for c in ("services_curr_service", "pharm_last_med", "emar_last_event", "poe_last_order_type",
+                             "ing_last_status", "proc_last_location")] == ["MED", "Aspirin", "Given", "Lab", "Done", "Arm"]
+    groups = {c.split("_")[0] for c in row.asDict()}
+    assert {"micro", "datetimeevents", "outputevents", "input"} <= groups
