@@ -54,22 +54,26 @@ def alignment(feature: DataFrame, spine_keys: DataFrame, source: str) -> DataFra
                       F.col("extra_keys").cast("long"), F.col("duplicate_keys").cast("long"))
 
 
-def daily_coverage(feature: DataFrame, spine_keys: DataFrame, source: str) -> DataFrame:
-    """Spine days to which a per-day feature attaches a row."""
-    marks = feature.select(*DK).distinct().withColumn("_hit", F.lit(True))
-    return _coverage(spine_keys.join(marks, DK, "left"), source)
-
-
-def admission_coverage(feature: DataFrame, spine_keys: DataFrame, source: str) -> DataFrame:
-    """Spine days of admissions to which a per-admission feature attaches a row."""
-    marks = feature.select(*AK).distinct().withColumn("_hit", F.lit(True))
-    return _coverage(spine_keys.join(marks, AK, "left"), source)
-
-
-def _coverage(marked: DataFrame, source: str) -> DataFrame:
-    agg = marked.agg(F.count(F.lit(1)).alias("spine_days"), F.count_if(F.col("_hit").isNotNull()).alias("filled_days"))
-    return agg.select(F.lit(source).alias("source"), F.col("spine_days").cast("long"),
-                      F.col("filled_days").cast("long"))
+def coverage(spine_keys: DataFrame, daily: dict[str, DataFrame], per_admission: dict[str, DataFrame]) -> DataFrame:
+    """Per feature table: the spine days, and those to which it attaches a row.
+
+    A per-admission table fills all days of its admissions.  The tables present
+    at a key are gathered as bits of one number, so the spine is read once and
+    joined twice, however many tables there are."""
+    names = [*daily, *per_admission]
+
+    def marks(features: dict[str, DataFrame], keys: list[str], held: str) -> DataFrame:
+        stacked = stack([df.select(*keys, F.lit(1 << names.index(name)).cast("long").alias("_bit"))
+                         for name, df in features.items()])
+        return stacked.groupBy(*keys).agg(F.bit_or("_bit").alias(held))
+
+    marked = spine_keys.join(marks(daily, DK, "_day"), DK, "left").join(marks(per_admission, AK, "_stay"), AK, "left")
+    present = F.coalesce("_day", F.lit(0)).bitwiseOR(F.coalesce("_stay", F.lit(0)))
+    totals = marked.select(present.alias("_present")).agg(
+        F.count(F.lit(1)).alias("spine_days"),
+        *[F.count_if(F.col("_present").bitwiseAND(F.lit(1 << k)) != 0).alias(name) for k, name in enumerate(names)])
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("source"), F.col("spine_days"), F.col(name).alias("filled_days")) for name in names])))
 
 
 def stack(frames: list[DataFrame]) -> DataFrame:
