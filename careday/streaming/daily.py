@@ -1,17 +1,11 @@
 """Daily features kept current while events arrive as a stream.
 
-Events are read with Structured Streaming from a file source, joined to the
-static admission bounds, and aggregated per day key with the same mergeable
-measures as the batch features.  Spark keeps the aggregation state in its
-checkpoint, so a restart resumes from saved progress without counting a row
-twice.  Each micro-batch emits the updated rows (update mode) and upserts them
-by key into a ``KeyedStore``; a replayed micro-batch rewrites its own batch
-partition with the same rows, so the sink is idempotent.
-
-State is one row per admission day (and item), the size of the output itself;
-on a cluster use the RocksDB state store provider for large state.  The
-admission bounds are broadcast only when their row count is within the
-broadcast bound; beyond it the stream-static join shuffles.
+Events are read with Structured Streaming from a file source.  Each micro-batch
+is summarized per admission day and merged into the stored aggregate buffers of
+the days it touches (see ``careday.plans.incremental``), so Spark keeps no
+streaming state, however many days there are.  A restart resumes from the
+progress in the checkpoint; a replayed micro-batch rewrites its own batch in the
+store, so no row counts twice.
 """
 
 from __future__ import annotations
@@ -22,11 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from careday.functions.text import day_index
-from careday.keys import AK, DK, SRC
-from careday.operators import rollup as R
+from careday.keys import SRC
 from careday.operators.codes import bounded_broadcast
-from careday.sources.store import KeyedStore
+from careday.plans.incremental import BufferedDays
 from careday.sources.tables import file_order
 
 
@@ -46,37 +38,12 @@ def read_event_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(stream_path(path)).withColumn(SRC, file_order())
 
 
-def placed_stream(events: DataFrame, bounds: DataFrame, time: F.Column) -> DataFrame:
-    """Stream rows of known admissions with their day index, late days dropped."""
-    j = events.join(bounded_broadcast(bounds), AK, "inner")
-    j = j.withColumn("day_index", day_index(F.to_date(time), F.col("admit_date")))
-    return j.where(F.col("day_index") <= F.col("last_day")).drop("admit_date", "last_day")
-
-
-def run_daily_stream(events: DataFrame, bounds: DataFrame, time: F.Column, measures: list[R.Measure],
-                     store_path: str, checkpoint: str, extra_keys: list[str] | None = None,
-                     finish=None) -> KeyedStore:
-    """Run the stream over all available input and return the store of day rows.
-
-    ``finish`` maps the aggregated outputs to the stored columns.  Bounds are a
-    static table joined to every micro-batch; their size is one row per
-    admission, the smallest table of the job.
-    """
-    keys = DK + list(extra_keys or [])
-    placed = placed_stream(events, bounds, time)
-    agg = placed.groupBy(*keys).agg(*R.partial_columns(measures)).select(*keys, *R.output_columns(measures))
-    if finish is not None:
-        agg = finish(agg)
-    spark = events.sparkSession
-    store = KeyedStore(spark, store_path, keys)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, batch_id)
-
-    query = (agg.writeStream.outputMode("update").foreachBatch(upsert)
+def run_daily_stream(events: DataFrame, bounds: DataFrame, days: BufferedDays, checkpoint: str) -> DataFrame:
+    """Merge all available input of the stream into the stored days and return their features."""
+    query = (events.writeStream.foreachBatch(lambda batch, batch_id: days.apply(batch_id, batch, bounds))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return store
+    return days.features()
 
 
 def lab_daily_stream_from(spark: SparkSession, events_path: str, bounds: DataFrame, folder: str) -> DataFrame:
@@ -88,9 +55,8 @@ def lab_daily_stream_from(spark: SparkSession, events_path: str, bounds: DataFra
     from careday.sources.schemas import SCHEMAS
     events = read_event_stream(spark, events_path, SCHEMAS["labevents"])
     measures = lab_measures(tie="labevent_id")
-    store = run_daily_stream(events, bounds, F.col("charttime"), measures, f"{folder}/store",
-                             f"{folder}/checkpoint")
-    return store.read().select(*DK, *[n for m in measures for n, _ in m.outputs])
+    days = BufferedDays(spark, f"{folder}/store", measures, F.col("charttime"))
+    return run_daily_stream(events, bounds, days, f"{folder}/checkpoint")
 
 
 def chart_item_daily_stream_from(spark: SparkSession, events_path: str, bounds: DataFrame, d_items: DataFrame,
@@ -102,11 +68,8 @@ def chart_item_daily_stream_from(spark: SparkSession, events_path: str, bounds:
     from careday.sources.schemas import SCHEMAS
     items = bounded_broadcast(dictionary_slice(d_items, "chartevents"))
     events = read_event_stream(spark, events_path, SCHEMAS["chartevents"]).join(items, "itemid", "left_semi")
-    keys = DK + ["itemid"]
-    store = run_daily_stream(events, bounds, F.col("charttime"), item_value_measures(F.struct(*ARRIVAL_FREE)), f"{folder}/store",
-                             f"{folder}/checkpoint", extra_keys=["itemid"],
-                             finish=lambda agg: finish_item_values(agg, keys))
-    return store.read().select(*keys, "value_num", "value_text")
+    days = BufferedDays(spark, f"{folder}/store", item_value_measures(F.struct(*ARRIVAL_FREE)), F.col("charttime"), ["itemid"])
+    return finish_item_values(run_daily_stream(events, bounds, days, f"{folder}/checkpoint"), days.keys)
 
 
 def lab_daily_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from careday.keys import DK
+from careday.operators.spine import admission_bounds
 from careday.plans import admissions as A
 from careday.plans.common import bounds, table
-from careday.plans.incremental import DailyFeatureStore, run_batches, daily_features
-from careday.plans.labs import other_labs_by_day
+from careday.plans.incremental import BufferedDays, DailyFeatureStore, daily_features, run_batches
+from careday.plans.labs import lab_measures, other_labs_by_day
 from careday.plans.medications import provider_orders_by_day
 from careday.session import job_folder
 from careday.sources.store import KeyedStore, append_batch, read_batches, read_csv_export, replace_table
@@ -68,7 +69,6 @@ def test_provider_orders_accept_missing_optional_and_reject_missing_required(spa
                                 "src_order struct<file:string,row:long>")
     adm = frame(spark, "admissions", [{"subject_id": 1, "hadm_id": 10, "admittime": ts("2030-03-01 22:00:00"),
                                        "dischtime": ts("2030-03-05 09:00:00"), "hospital_expire_flag": 0}])
-    from careday.operators.spine import admission_bounds
     out = provider_orders_by_day(admission_bounds(adm), poe).first()
     assert out["poe_events_count"] == 1 and out["poe_last_order_status"] is None
     with pytest.raises(MissingColumnsError):
@@ -144,6 +144,25 @@ def test_incremental_refresh_equals_full_rebuild_and_reruns_cleanly(spark, sf000
     same_as_full(run_batches(store, batches))
     store.apply(1, *batches[1][1:])
     same_as_full(store.read())
+    small = store.compacted(f"{scratch}/small")
+    assert small.applied_batches() == [1] and small.labs.store.read().count() == store.labs.store.read().count()
+    same_as_full(run_batches(small, batches))
+
+
+def test_a_small_batch_reads_only_the_years_it_touches(spark, scratch):
+    # Made-up results of two admissions, nine years apart.
+    adm = frame(spark, "admissions", [{"subject_id": 1, "hadm_id": h, "admittime": ts(f"{y}-03-01 22:00:00"),
+                                       "dischtime": ts(f"{y}-03-05 09:00:00")} for h, y in ((10, 2030), (11, 2039))])
+    labs = [{"labevent_id": h, "subject_id": 1, "hadm_id": h, "itemid": 5, "charttime": ts(f"{y}-03-02 08:00:00")}
+            for h, y in ((10, 2030), (11, 2039))]
+    b = admission_bounds(adm)
+    days = BufferedDays(spark, f"{scratch}/days", lab_measures(), F.col("charttime"))
+    days.apply(0, frame(spark, "labevents", labs), b)
+    days.apply(1, frame(spark, "labevents", labs[1:]), b)
+    assert {r["hadm_id"]: r["other_labs_count"] for r in days.features().collect()} == {10: 1, 11: 2}
+    touched = days.touched(days.store.read(upto=1).where("hadm_id = 11"), 1)
+    scan = touched._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_id" in scan and "admit_folder" in scan.split("PartitionFilters: ")[1].split("]")[0]
 
 
 def test_chart_stream_updates_day_rows_as_files_arrive(spark, sf0001, scratch):
