@@ -2,7 +2,8 @@
 
 Menus, notices and footers stand on a large share of a site's pages; real content
 does not.  A line is dropped on a site if more than ``ratio`` of the site's pages
-hold it.
+hold it.  Copies of a page, also slightly changed ones, count as one page, so a text
+that was published many times is not taken for a menu.
 """
 
 from __future__ import annotations
@@ -18,29 +19,84 @@ RATIO = 0.05
 LEAST_PAGES = 5
 #: Boilerplate lines, over all sites, that are sent to every task; more are joined by shuffle.
 BROADCAST_LINES = 200_000
+#: Words in a row that are compared to find changed copies of a page.
+SHINGLE_WORDS = 3
+#: A page's shingles fall into 2 ** 5 bins by their hashes; 2 ** 3 bands hold four bins each.
+BIN_BITS, BAND_BITS = 5, 3
+
+
+def _hashed(text: Column) -> Column:
+    """128 bits that stand for a text."""
+    return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
 
 
 def _key(line: Column) -> Column:
     """128 bits that stand for a line, outer spaces aside."""
-    line = F.trim(line)
-    return F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b"))
+    return _hashed(F.trim(line))
+
+
+def _page(text: Column) -> Column:
+    return _hashed(F.coalesce(text, F.lit("")))
+
+
+def distinct_pages(docs: DataFrame, site_column: str = "source", text_column: str = "text") -> DataFrame:
+    """Each distinct text (``page``, a key) of a ``site``, and the page it is a copy of (``original``, maybe itself).
+
+    The smallest hash in each bin of a page's shingles is kept.  Pages that agree on
+    all bins of any band are copies: nearly certain if they share nine tenths of their
+    shingles, rare if they share less than a third.  Texts too short to fill a band
+    are copies only if they are equal.
+    """
+    texts = docs.select(F.col(site_column).alias("site"), _page(F.col(text_column)).alias("page"),
+                        F.transform(F.split(text_column, r"\s+"), lambda word: F.xxhash64(word)).alias("words")).where("site is not null")
+    shingle = lambda word, at: F.xxhash64(word, *[F.get("words", at + k) for k in range(1, SHINGLE_WORDS)])
+    sorted_hashes = texts.select("site", "page", F.sort_array(F.transform("words", shingle)).alias("hashes"))
+    top = lambda value, bits: F.shiftrightunsigned(value, 64 - bits)
+    first_of_bin = lambda value, at: (at == 0) | (top(value, BIN_BITS) != top(F.get("hashes", at - 1), BIN_BITS))
+    least = sorted_hashes.select("site", "page", F.filter("hashes", first_of_bin).alias("least"))
+    bands = F.transform(F.sequence(F.lit(0), F.lit(2**BAND_BITS - 1)), lambda band: F.struct(
+        band.alias("band"), F.filter("least", lambda value: top(value, BAND_BITS) == band).alias("bins")))
+    full = F.filter(bands, lambda band: F.size(band.bins) == 2 ** (BIN_BITS - BAND_BITS))
+    pages = least.select("site", "page", F.transform(full, lambda band: F.xxhash64(band.band, band.bins)).alias("bands"))
+    pages = pages.groupBy("site", "page").agg(F.first("bands").alias("bands")).checkpoint()
+    banded = pages.select("site", "page", F.explode("bands").alias("band"))
+    firsts = banded.groupBy("site", "band").agg(F.min("page").alias("original"), F.count("*").alias("n")).where("n > 1")
+    copies = banded.join(firsts, ["site", "band"]).groupBy("site", "page").agg(F.min("original").alias("original"))
+    return (pages.select("site", "page").join(copies, ["site", "page"], "left")
+            .select("site", "page", F.coalesce("original", "page").alias("original")).checkpoint())
+
+
+def _beside(docs: DataFrame, lists: DataFrame, site_column: str, lines_column: str) -> DataFrame:
+    """The documents with their site's list of lines, null if it has none."""
+    total = lists.agg(F.sum(F.size("lines"))).first()[0] or 0
+    site = "_".join(["site", *docs.columns])  # no column has this name
+    lists = lists.select(F.col("site").alias(site), F.col("lines").alias(lines_column))
+    return docs.join(F.broadcast(lists) if total <= BROADCAST_LINES else lists, F.col(f"`{site_column}`") == F.col(f"`{site}`"), "left")
 
 
 def boilerplate_lines(docs: DataFrame, site_column: str = "source", text_column: str = "text", ratio: float = RATIO,
                       least_pages: int = LEAST_PAGES) -> DataFrame:
     """Each site's boilerplate ``lines`` (as keys), one row per site that has any.
 
-    A page counts once for a line, however often it repeats it.  Blank lines and
-    pages without a site are ignored.  A site has at most as many boilerplate
-    lines as an average page has lines, divided by ``ratio``, so each list is short.
+    A page counts once for a line, however often it repeats it, and all copies of a
+    page count once (see ``distinct_pages``), for the line as for the site.  Blank
+    lines and pages without a site are ignored.
     """
-    pages = docs.select(F.col(site_column).alias("site"), F.split(text_column, "\n").alias("lines")).where("site is not null")
-    sizes = pages.groupBy("site").agg(F.count("*").alias("pages"))
-    filled = F.filter("lines", lambda line: F.trim(line) != "")
-    seen = pages.select("site", F.explode(F.array_distinct(F.transform(filled, _key))).alias("line"))
-    common = seen.groupBy("site", "line").agg(F.count("*").alias("holding")).where(F.col("holding") >= least_pages)
-    return (common.join(sizes, "site").where(F.col("holding") > ratio * F.col("pages"))
-            .groupBy("site").agg(F.collect_list("line").alias("lines")))
+    distinct = distinct_pages(docs, site_column, text_column)
+    sizes = distinct.groupBy("site").agg(F.count_distinct("original").alias("pages"))
+    pages = docs.select(F.col(site_column).alias("site"), F.col(text_column).alias("text")).where("site is not null")
+    keys = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda line: F.trim(line) != ""), _key))
+
+    def common(seen: DataFrame) -> DataFrame:
+        held = seen.groupBy("site", "line").agg(F.count("*").alias("holding")).where(F.col("holding") >= least_pages)
+        return (held.join(sizes, "site").where(F.col("holding") > ratio * F.col("pages"))
+                .groupBy("site").agg(F.collect_list("line").alias("lines")))
+
+    # Few lines are common even with every copy counted; only for those the copies are told apart.
+    possible = common(pages.select("site", F.explode(keys).alias("line"))).checkpoint()
+    held = _beside(pages, possible, "site", "lines").where("lines is not null")
+    held = held.select("site", _page(F.col("text")).alias("page"), F.explode(F.array_intersect(keys, "lines")).alias("line")).distinct()
+    return common(held.join(distinct, ["site", "page"]).select("site", "original", "line").distinct())
 
 
 def drop_boilerplate(docs: DataFrame, site_column: str = "source", text_column: str = "text", ratio: float = RATIO,
@@ -53,10 +109,8 @@ def drop_boilerplate(docs: DataFrame, site_column: str = "source", text_column:
     """
     checkpoint_root(docs.sparkSession)
     common = boilerplate_lines(docs, site_column, text_column, ratio, least_pages).checkpoint()
-    total = common.agg(F.sum(F.size("lines"))).first()[0] or 0
-    site, lines = ("_".join([name, *docs.columns]) for name in ("site", "lines"))  # no column has these names
-    common = common.select(F.col("site").alias(site), F.col("lines").alias(lines))
-    joined = docs.join(F.broadcast(common) if total <= BROADCAST_LINES else common, F.col(f"`{site_column}`") == F.col(f"`{site}`"), "left")
+    lines = "_".join(["lines", *docs.columns])  # no column has this name
+    joined = _beside(docs, common, site_column, lines)
     own = F.split(F.col(f"`{text_column}`"), "\n")
     known = F.col(f"`{lines}`")
     kept = F.filter(own, lambda line: ~F.array_contains(known, _key(line)))

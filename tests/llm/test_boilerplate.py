@@ -1,11 +1,12 @@
 """Site-relative line removal: hand-made pages, and all documents against SQL."""
 
+import random
 from pathlib import Path
 
 import duckdb
 
 from careday.llm import boilerplate
-from careday.llm.boilerplate import documents_without_boilerplate, drop_boilerplate
+from careday.llm.boilerplate import distinct_pages, documents_without_boilerplate, drop_boilerplate
 
 
 def test_lines_common_on_their_own_site_go(spark):
@@ -23,10 +24,33 @@ def test_lines_common_on_their_own_site_go(spark):
     assert drop_boilerplate(docs.limit(0)).collect() == []
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    """Made-up pages: a third of one site are changed copies, a third of another exact ones; a third site has nothing else."""
+    rng = random.Random(2)
+    say = lambda n: " ".join(rng.choices([f"w{i}" for i in range(500)], k=n))
+    article, rows = [say(30) for _ in range(8)], []
+    for site in ("changed", "equal", "only copies"):
+        for k in range(120):
+            lines = article if k % 3 == 0 or site == "only copies" else [say(30) for _ in range(4)]
+            if lines is article and site != "equal":
+                at = rng.randrange(8)
+                lines = [*article[:at], f"{article[at]} edit{k}", *article[at + 1:]]
+            rows.append((len(rows), site, "\n".join(["Menu", *lines])))
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = {r.doc_id: r.text for r in drop_boilerplate(docs).collect()}
+    for i, site, text in rows:
+        assert got[i] == (text if site == "only copies" else text.removeprefix("Menu\n"))
+
+
 def test_documents_equal_sql_with_and_without_broadcast(spark, data_root, monkeypatch):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{data_root}/sf0.01/documents.parquet')")
     sql = Path(boilerplate.__file__).with_name("boilerplate_lines_dropped.sql").read_text()
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    originals = distinct_pages(docs).withColumnRenamed("site", "source")
+    page_copies = (docs.select("doc_id", "source", boilerplate._page(docs.text).alias("page")).join(originals, ["source", "page"])
+                   .selectExpr("doc_id", "concat_ws('/', original.a, original.b) AS original").toPandas())
+    con.register("page_copies", page_copies)
     want = dict(con.execute(sql).fetchall())
     assert any(want.values())
     for most in (boilerplate.BROADCAST_LINES, -1):
