@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from operator import itemgetter, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,29 +131,40 @@ def _rewrite(mapped: Mapped, pattern: re.Pattern, write: Callable[[re.Match], It
 _INVISIBLES = re.compile(f"[{_INVISIBLE}]+")
 _UNIT = rf"(?:{'|'.join(sorted(_DIGIT_WORDS, key=len, reverse=True))}|[0-9]+)"
 _GAP = rf"(?:[ ,-]{{1,2}}|[ ]?(?:{_DOT})[ ]|\.)"
-# At least seven spelled or written digits in a row.
-_SPELLED = re.compile(rf"(?<!\w)(?:(?:plus|\+)[ ]?)?{_UNIT}(?:{_GAP}{_UNIT}){{6,}}(?!\w)", re.IGNORECASE)
+_OCTET = rf"(?:[0-9]+|{_UNIT}(?:[ ,-]{{1,2}}{_UNIT}){{0,2}})"
+# At least seven spelled or written digits in a row, or four numbers joined by dots.
+_SPELLED = re.compile(rf"(?<!\w)(?:(?:(?:plus|\+)[ ]?)?{_UNIT}(?:{_GAP}{_UNIT}){{6,}}|{_OCTET}(?:(?:[ ](?:{_DOT})[ ]|\.){_OCTET}){{3}})(?!\w)",
+                      re.IGNORECASE)
 _SPELLED_PART = re.compile(rf"(?P<plus>plus|\+)|(?P<dot>{_DOT}|\.)|(?P<digit>{_UNIT})", re.IGNORECASE)
 _BRACKETED_DOT = re.compile(rf"\s?[(\[{{<]\s?(?:{_DOT}|\.)\s?[)\]}}>]\s?", re.IGNORECASE)
 _BRACKETED_AT = re.compile(rf"\s?[(\[{{<]\s?(?:{_AT}|@)\s?[)\]}}>]\s?", re.IGNORECASE)
 # Bare words count as signs only between what can be a mailbox and a domain.
 _NAME = r"[A-Za-z0-9_%+-]+"
 _SPOKEN = re.compile(rf"(?<![\w.%+-]){_NAME}(?:(?:\.| (?:{_DOT}) ){_NAME}){{0,4}}(?: (?:{_AT}) |@| @ ){_NAME}"
-                     rf"(?:(?: (?:{_DOT}) |\.){_NAME}){{1,4}}(?!\w)", re.IGNORECASE)
+                     rf"(?:(?: (?:{_DOT}) |\.){_NAME}){{1,4}}(?!\w)(?! (?:{_AT}) {_NAME}(?: (?:{_DOT}) |\.){_NAME})", re.IGNORECASE)
 _SPOKEN_SIGN = re.compile(rf" (?:(?P<at>{_AT}|@)|(?P<dot>{_DOT})) ", re.IGNORECASE)
+# "me at example.com" is prose: between a plain word and a written domain, the English word is a sign only after a request to write.
+_PROSE = re.compile(r"(?:[a-z-]+ at [\w%+.-]+)", re.IGNORECASE)
+_REQUEST = re.compile(r"(?:\b(?:e-?mails?|mail|write|contact|reach|to)|:) $", re.IGNORECASE)
+_PRONOUNS = ("me ", "us ", "you ", "him ", "her ", "it ", "them ")
 
-# Cheap signs that a text may hold a disguise at all.
+# Cheap signs that a text may hold a disguise at all; every match of the patterns above that is rewritten has one.
 _BRACKETED = re.compile(rf"[(\[{{<]\s?(?:{_AT}|{_DOT}|[.@])\s?[)\]}}>]")
 _LOOSE_SIGNS = [f" {word} " for word in ("@", *_DOT.split("|"))]
-_DIGIT_LIKE = frozenset([*_DIGIT_WORDS, *_DOT.split("|"), *"0123456789"])
+_SPOKEN_AT = re.compile(rf" (?:{_AT}) [a-z0-9_%+-]+(?: (?:{_DOT}) |\.)[a-z0-9_%+-]")
+_DIGIT_LIKE = frozenset([*_DIGIT_WORDS, *_DOT.split("|")])
+_GAPS = str.maketrans("-,.+", "    ")
 
 
 def _may_be_disguised(text: str) -> bool:
     text = text.lower()
-    if any(sign in text for sign in _LOOSE_SIGNS) or _BRACKETED.search(text):
+    if any(sign in text for sign in _LOOSE_SIGNS) or _BRACKETED.search(text) or _SPOKEN_AT.search(text):
         return True
-    words = text.replace("-", " ").replace(",", " ").split()
-    return b"\1\1\1\1\1" in bytes(map(_DIGIT_LIKE.__contains__, words))
+    words = text.translate(_GAPS).split()
+    if _DIGIT_LIKE.isdisjoint(words):
+        return False
+    # The first and the last one may touch other signs.
+    return b"\1\1\1\1\1" in bytes(map(or_, map(_DIGIT_LIKE.__contains__, words), map(str.isdecimal, words)))
 
 
 def _as_it_stands(text: str, start: int, end: int) -> Iterator[tuple[str, int, int]]:
@@ -170,7 +183,16 @@ def _digits(match: re.Match) -> Iterator[tuple[str, int, int]]:
             yield "+" if part["plus"] else ".", *part.span()
 
 
+def _is_prose(match: re.Match) -> bool:
+    if not _PROSE.fullmatch(match[0]):
+        return False
+    return match[0].lower().startswith(_PRONOUNS) or not _REQUEST.search(match.string[max(0, match.start() - 10):match.start()])
+
+
 def _signs(match: re.Match) -> Iterator[tuple[str, int, int]]:
+    if _is_prose(match):
+        yield from _as_it_stands(match.string, *match.span())
+        return
     done = match.start()
     for sign in _SPOKEN_SIGN.finditer(match.string, *match.span()):
         yield from _as_it_stands(match.string, done, sign.start())
@@ -205,10 +227,11 @@ def find(text: str) -> list[tuple[str, int, int, bool]]:
     mapped = undisguise(text)
     if mapped:
         plain, starts, ends = mapped
-        base = {kind: [span for span in found if span[0] == kind] for kind in KINDS}
+        base = {kind: [span[1:3] for span in found if span[0] == kind] for kind in KINDS}
         for kind, start, end in identifiers(plain):
             start, end = starts[start], ends[end - 1]
-            if not any(known[1] <= start and end <= known[2] for known in base[kind]):
+            before = bisect_right(base[kind], start, key=itemgetter(0))  # known spans are in order and apart
+            if not before or base[kind][before - 1][1] < end:
                 found.append((kind, start, end, True))
     return sorted(found, key=lambda span: (KINDS.index(span[0]), *span[1:]))
 

@@ -51,6 +51,13 @@ def test_plain_identifiers_equal_the_patterns():
     ("card", "card ", "４１１１ １１１１ １１１１ １１１１"),
     ("ip", "host ", "192[.]168[.]1[.]1"),
     ("ip", "host ", "one nine two dot one six eight dot one dot one"),
+    ("ip", "host ", "192 dot 168 dot 1 dot 1"),
+    ("ip", "host ", "eight dot eight dot four dot four"),
+    ("email", "écris à ", "jean arobase exemple.fr"),
+    ("email", "escribe a ", "juan arroba ejemplo.es"),
+    ("email", "look at ", "jane.doe at example.org"),
+    ("email", "write to ", "jane at example.org"),
+    ("phone", "call ", "+49 one seven six 123 four five six"),
 ])
 def test_disguises_map_back_to_the_source(kind, before, disguised):
     text = f"{before}{disguised} , thanks"
@@ -58,7 +65,7 @@ def test_disguises_map_back_to_the_source(kind, before, disguised):
 
 
 def test_ordinary_text_is_left_alone():
-    for text in ("Meet me at example.com at one.", "One or two, three at most. The point is moot.", "1 2 3 4 5 6 7 8 9 10 11 12 13",
+    for text in ("Meet me at example.com at one.", "Write to us at example.com, dot by dot dot", "The shop at example.com is open", "One or two, three at most. The point is moot.", "1 2 3 4 5 6 7 8 9 10 11 12 13",
                  "Un, deux, trois points de vue", "array[.5] (at) home", "ª º ½ ①", "eins zwei drei"):
         assert find(text) == []
 
