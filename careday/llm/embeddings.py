@@ -119,7 +119,8 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
     precision, reaches ``threshold`` (which must be positive).  Returns the id,
     ``n_links`` (rows linked directly), ``component_id`` (the smallest id
     reachable by links, itself included) and ``kept`` (whether that is its own).
-    Ids are whole numbers.  Vectors without a label, and those that are null,
+    Ids are whole numbers; null ids do not count for a group that has others, and
+    rows of a group without any other are all kept.  Vectors without a label, and those that are null,
     empty or zero or hold null or non-finite components, are linked with nothing.
 
     Equal vectors are compared once.  Each label's vectors are dealt into tiles
@@ -137,18 +138,21 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
     keyed = rows.withColumn("key", F.when(F.col("sound"), F.struct(
         F.concat_ws("/", F.size("vector"), "label").alias("run"), F.xxhash64(plain).alias("a"), F.xxhash64(F.lit(1), plain).alias("b"))))
     distinct = (keyed.where("sound").groupBy("key").agg(F.min("id").cast("long").alias("id"), F.count("*").alias("copies"),
-                                                        F.first("vector").alias("vector")).checkpoint())
-    dealt = distinct.select("key.run", "id", "copies", "vector").repartitionByRange("run", "id").sortWithinPartitions("run", "id")
+                                                        F.first("vector").alias("vector"))
+                .withColumn("node", F.monotonically_increasing_id()).checkpoint())
+    dealt = distinct.select("key.run", F.col("node").alias("id"), "copies", "vector").repartitionByRange("run", "id").sortWithinPartitions("run", "id")
     tiles = dealt.mapInArrow(_cut_tiles(tile), "run string, tile long, size int, ids binary, copies binary, unit binary, codes binary, factors binary").checkpoint()
     found = pair_tiles(tiles).mapInArrow(_compare(threshold), "id long, reach long, links long").checkpoint()
     groups = connected_components(found.select("id", "reach"))
-    counts = found.groupBy("id").agg(F.sum("links").alias("links"))
-    known = (distinct.join(counts, "id", "left").join(groups, F.col("id") == F.col("node"), "left")
-             .select("key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")))
+    counts = found.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("links"))
+    named = (distinct.join(counts, "node", "left").join(groups, "node", "left")
+             .select("key", "id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component")))
+    least = named.groupBy("component").agg(F.min("id").alias("component_id"))
+    known = named.join(least, "component").select("key", "n_links", "component_id")
     out = keyed.select("id", "key").join(known, "key", "left")
     component = F.coalesce("component_id", F.col("id").cast("long"))
     return out.select(F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                      component.alias("component_id"), (component == F.col("id")).alias("kept"))
+                      component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -186,17 +186,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     ``component_id`` is the smallest id that the document reaches over links
     between fingerprints at most ``radius`` bits apart, itself included.  Ids are
-    whole numbers.  Null and empty texts have fingerprint 0 and are linked like
+    of any type that can be ordered; null ids do not count, so only a group without
+    any other has a null ``component_id``.  Null and empty texts have fingerprint 0 and are linked like
     any other; documents with equal fingerprints are one node of the graph, so
     large groups of copies cost no more than one text.  Repeated ids are kept.
     """
     checkpoint_root(docs.sparkSession)
     prints = fingerprints(docs, id_column, text_column, shingle_words).checkpoint()
-    nodes = prints.groupBy("fingerprint").agg(F.min(F.col(id_column)).cast("long").alias("id")).checkpoint()
-    groups = connected_components(similar_fingerprints(nodes, radius))
-    named = (nodes.join(groups, nodes["id"] == groups["node"], "left")
-             .select("fingerprint", F.coalesce("component", "id").alias("component_id")))
-    return prints.join(named, "fingerprint").select(id_column, "fingerprint", "component_id")
+    nodes = prints.groupBy("fingerprint").agg(F.min(F.col(id_column)).alias("first")).checkpoint()
+    groups = connected_components(similar_fingerprints(nodes.select("fingerprint", F.col("fingerprint").alias("id")), radius))
+    named = (nodes.join(groups, nodes["fingerprint"] == groups["node"], "left")
+             .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
+    least = named.groupBy("component").agg(F.min("first").alias("component_id"))
+    return prints.join(named.join(least, "component").select("fingerprint", "component_id"), "fingerprint").select(id_column, "fingerprint", "component_id")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,13 @@ def test_links_equal_all_pairs(spark, tile):
     assert got == {i: (len(links[i]), group[i], group[i] == i) for i in links}
 
 
+def test_null_ids_are_grouped_like_others(spark):
+    rows = [(None, [1.0, 0.0], 0), (None, [1.0, 0.01], 0), (None, [0.0, 1.0], 0), (5, [0.01, 1.0], 0), (None, None, 0)]
+    found = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [
+        (None, 1, None, True), (None, 1, None, True), (None, 1, 5, False), (5, 1, 5, True), (None, 0, None, True)]))
+
+
 def test_codes_never_rule_out_a_link():
     rng = np.random.default_rng(0)
     a = rng.normal(size=(400, 64))

@@ -56,6 +56,12 @@ def test_groups_equal_all_pairs(spark):
     assert {i: (p % 2**64, c) for i, (p, c) in got.items()} == {i: (prints[i], groups[i]) for i, _ in rows}
 
 
+def test_null_ids_are_grouped_like_others(spark):
+    rows = [(None, "a b c d e"), (None, "a b c d e"), (None, "v w x y z"), (7, "v w x y z"), (3, "v w x y z")]
+    found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.component_id) for r in found) == {(None, None): 2, (None, 3): 1, (7, 3): 1, (3, 3): 1}
+
+
 @pytest.mark.parametrize("tile,small", [(4096, 48), (16, 4)])
 def test_dense_and_tiled_runs_lose_no_link(spark, tile, small):
     rng = np.random.default_rng(1)
