@@ -34,10 +34,14 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """One row of each group of near-duplicates, with the smallest id; null ids come last."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    keyed = docs.withColumn("_row", key)
+    groups = simhash.near_duplicates(keyed, "_row")
+    first = groups.where(F.col("_row") == F.col("component_id")).groupBy("_row").count().checkpoint()
+    once = keyed.join(first.where("count = 1"), "_row", "left_semi")
+    repeated = keyed.join(first.where("count > 1"), "_row", "left_semi").dropDuplicates(["_row"])
+    return once.union(repeated).select(*docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -17,6 +17,13 @@ def test_every_stage_takes_effect_and_keeps_columns(spark, data_root):
     assert counts[0] > good == lines > unique >= clean > counts[0] / 2
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(1, "a b c d e"), (1, "a b c d e"), (2, "a b c d e"), (None, "v w x y z"), (None, "v w x y z"), (None, "k l m n o"), (4, "k l m n o"), (1, "p q r s t")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, "a b c d e"), (None, "v w x y z"), (4, "k l m n o"), (1, "p q r s t")], key=str)
+
+
 def test_run_packs_the_rest(spark, data_root):
     pieces = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     sizes = [r.n for r in pieces.groupBy("sequence_id").agg({"length": "sum"}).toDF("id", "n").orderBy("id").collect()]
