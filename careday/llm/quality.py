@@ -61,6 +61,8 @@ class QualityModel:
     centre: np.ndarray
     spread: np.ndarray
     weights: np.ndarray
+    #: Whether there were texts of both classes to learn from.
+    fitted: bool = True
 
     @staticmethod
     def terms(measured: np.ndarray) -> np.ndarray:
@@ -100,7 +102,7 @@ def fit_quality(rows: list[tuple[int, bytes]], good_share: float) -> QualityMode
     labels = np.array([label for label, _ in held])
     odds = math.log(min(max(good_share, 1e-3), 1 - 1e-3) / (1 - min(max(good_share, 1e-3), 1 - 1e-3)))
     if len(set(labels.tolist())) < 2:
-        return QualityModel(dictionaries, np.zeros(5), np.ones(5), np.array([odds, *[0.0] * 5]))
+        return QualityModel(dictionaries, np.zeros(5), np.ones(5), np.array([odds, *[0.0] * 5]), fitted=False)
     meter = CompressionMeter(dictionaries)
     terms = QualityModel.terms(np.array([meter.measure(text) for _, text in held]))
     centre, spread = terms.mean(axis=0), terms.std(axis=0) + 1e-9

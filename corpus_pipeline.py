@@ -23,8 +23,10 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; all of them if the labels don't hold both classes to learn from."""
     model = quality.train_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    if not model.fitted:
+        return docs
     return docs.where(quality.quality_score(spark, model, F.col("text")) >= quality.THRESHOLD)
 
 

@@ -24,6 +24,12 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([(1, "a b c d e"), (None, "v w x y z"), (4, "k l m n o"), (1, "p q r s t")], key=str)
 
 
+def test_all_documents_stay_without_quality_labels(spark, scratch):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    spark.createDataFrame([(1, None)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.keep_good_quality(spark, docs, scratch).count() == 2
+
+
 def test_run_packs_the_rest(spark, data_root):
     pieces = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     sizes = [r.n for r in pieces.groupBy("sequence_id").agg({"length": "sum"}).toDF("id", "n").orderBy("id").collect()]
