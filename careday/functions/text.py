@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 # Characters removed by "trimming": spaces and tabs.
 BLANKS = " \t"
+WHITE_SPACE = " \t\n\r\f\v"
 
 # A plain decimal: optional sign, digits with an optional fraction, optional exponent.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
