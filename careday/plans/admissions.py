@@ -11,6 +11,7 @@ from careday.operators.spine import admission_anchor as _anchor
 from careday.operators.spine import day_spine
 from careday.plans.common import table
 from careday.session import job_folder
+from careday.sources.published import Published
 from careday.sources.schemas import SCHEMAS, column_names
 from careday.sources.store import export_csv, replace_table
 from careday.sources.tables import require_columns, stored_columns, table_path
@@ -24,19 +25,25 @@ def admission_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_spine(spine: DataFrame, folder: str) -> DataFrame:
-    """Store the spine as a Parquet table keyed by the day key plus a headered
-    CSV export; a rerun replaces both.  Returns the stored table."""
+    """Publish the spine under ``folder`` as a Parquet table and a headered CSV export.
+
+    Both replace the last published spine at the same time, whatever process wrote it;
+    until then readers keep it (see ``Published``).  Returns the stored table."""
     spark = spine.sparkSession
-    replace_table(spine.select(*SPINE_COLUMNS), f"{folder}/table")
-    stored = spark.read.parquet(f"{folder}/table")
-    export_csv(stored, f"{folder}/csv")
-    return stored
 
+    def write(version: str) -> None:
+        replace_table(spine.select(*SPINE_COLUMNS), f"{version}/table")
+        export_csv(spark.read.parquet(f"{version}/table"), f"{version}/csv")
+
+    return spark.read.parquet(f"{Published(spark, folder).publish(write)}/table")
+
+
+def admission_day_spine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """One row per admission per calendar day with the admission's attributes.
 
-def admission_day_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per admission per calendar day with the admission's attributes."""
-    spine = day_spine(table(spark, data_dir, "admissions")).select(*SPINE_COLUMNS)
-    return write_spine(spine, job_folder(spark, "admission_day_spine"))
+    Pass the same ``folder`` in every run to keep one current spine there."""
+    spine = day_spine(table(spark, data_dir, "admissions"))
+    return write_spine(spine, folder or job_folder(spark, "admission_day_spine"))
 
 
 def first_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """The admission-day panel: the spine plus every feature table, in a fixed order.
 
-Feature tables are left-joined to the spine on the day key; per-admission
-summaries are first repeated on the days of their admission.  The order of
+Feature tables are left-joined to the spine, daily ones on the day key and
+per-admission summaries on the admission key.  The order of
 the column groups is: spine, ICU, vancomycin, chart items, diagnoses, coded
 procedures, DRG, transfers, services, prescriptions, pharmacy, medication
 administrations, ingredients, inputs, ICU procedures, microbiology, datetime
@@ -16,6 +16,8 @@ when the data folder holds them; those a site does not have are left out.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from careday.operators.spine import day_spine
 from careday.plans.chart import (cell_text, chart_item_feature_names, chart_items_by_day, collect_names,
                                  item_cells, named_items)
 from careday.plans.codes import diagnoses_by_admission, drg_by_admission, procedures_by_day
-from careday.plans.common import anchor, raw, shared_bounds, table
+from careday.plans.common import anchor, bounds, raw, shared_bounds, table
 from careday.plans.items import (datetime_items_by_day, feature_names_for, output_items_by_day)
 from careday.plans.labs import other_labs_by_day, vanco_by_day
 from careday.plans.medications import (emar_by_day, ingredients_by_day, inputs_by_day, pharmacy_by_day,
@@ -42,18 +44,13 @@ OPTIONAL_SOURCES = ("services", "pharmacy", "emar", "ingredientevents", "inputev
                     "microbiologyevents", "datetimeevents", "outputevents", "poe")
 
 
-def admission_day_panel_from(spine: DataFrame, parts: list[Part]) -> DataFrame:
-    """Spine columns first, then each part's columns in the given order.
-
-    The spine is hash-partitioned by the day key once; every feature table is
-    keyed by the day key, so each join shuffles only its feature table (or
-    broadcasts it when small) and never the growing wide table."""
-    return assemble_wide(spine.repartition(*DK), parts, base_columns=spine.columns)
+# Spine days in a bucket of the stored feature tables, at least; there is a bucket for every core.
+BUCKET_DAYS = 200_000
 
 
-def per_day(spine_keys: DataFrame, summary: DataFrame) -> DataFrame:
-    """A per-admission summary repeated on each day of its admission (narrow keys only)."""
-    return spine_keys.join(summary, AK, "inner")
+def admission_day_panel_from(spine: DataFrame, parts: list[Part]) -> DataFrame:
+    """Spine columns first, then each part's columns in the given order (see ``assemble_wide``)."""
+    return assemble_wide(spine, parts, base_columns=spine.columns)
 
 
 def panel_parts(spark: SparkSession, data_dir: str, extra: dict[str, DataFrame] | None = None) -> list[Part]:
@@ -78,11 +75,11 @@ def panel_parts(spark: SparkSession, data_dir: str, extra: dict[str, DataFrame]
         daily("vanco_daily", vanco_by_day(b, table(spark, data_dir, "labevents"))),
         Part("chart_daily_wide", item_cells(chart_items_by_day(b, table(spark, data_dir, "chartevents"),
                                                                named_items(spark, names)), names), DK, names),
-        daily("diagnoses_summary", per_day(keys, diagnoses_by_admission(a, table(spark, data_dir, "diagnoses_icd"),
-                                                                         table(spark, data_dir, "d_icd_diagnoses")))),
+        Part("diagnoses_summary", diagnoses_by_admission(a, table(spark, data_dir, "diagnoses_icd"),
+                                                         table(spark, data_dir, "d_icd_diagnoses")), AK),
         daily("procedures_daily", procedures_by_day(keys, b, table(spark, data_dir, "procedures_icd"),
                                                     table(spark, data_dir, "d_icd_procedures"))),
-        daily("drg_summary", per_day(keys, drg_by_admission(a, table(spark, data_dir, "drgcodes")))),
+        Part("drg_summary", drg_by_admission(a, table(spark, data_dir, "drgcodes")), AK),
         daily("transfers_daily", transfers_by_day(b, table(spark, data_dir, "transfers"))),
     ]
     if "services" in extra:
@@ -110,39 +107,50 @@ def panel_parts(spark: SparkSession, data_dir: str, extra: dict[str, DataFrame]
     return parts
 
 
-def stage_parts(spark: SparkSession, parts: list[Part], folder: str) -> list[Part]:
-    """Write every feature table to ``folder`` and read it back.
+def bucket_count(spark: SparkSession, bounds_df: DataFrame) -> int:
+    """Buckets for the stored feature tables of these admissions."""
+    days = bounds_df.agg(F.sum(F.col("last_day") + 1)).first()[0] or 0
+    return max(spark.sparkContext.defaultParallelism, -(-days // BUCKET_DAYS))
 
-    This cuts the lineage before the wide assembly: a lost executor during the
-    joins recomputes them from the stored feature tables, not every feature
-    from the raw events, and the assembly plan stays small.  Each table is
-    replaced whole, so a rerun after a stop rewrites it instead of adding to it.
-    """
-    from concurrent.futures import ThreadPoolExecutor
 
-    paths = [f"{folder}/{k:02d}_{part.name}" for k, part in enumerate(parts)]
+def stage_parts(spark: SparkSession, parts: list[Part], folder: str, buckets: int) -> list[Part]:
+    """Write every feature table to ``folder``, bucketed by admission, and read it back.
 
-    from careday.sources.store import replace_table
+    Tables in equal buckets join on the admission or the day key without another shuffle,
+    so neither the growing wide table nor the texts of an admission move again.  Storing
+    also cuts the lineage: a lost executor during the joins recomputes them from the
+    feature tables, not from the raw events.
+    """
+    from concurrent.futures import ThreadPoolExecutor
 
-    def write(k: int) -> None:
-        replace_table(parts[k].frame, paths[k])
+    def write(k: int) -> DataFrame:
+        # Buckets need a catalog entry while they are written and first read; the files lie in ``folder``.
+        name = f"careday_part_{uuid.uuid4().hex}"
+        (parts[k].frame.repartition(buckets, *AK).write.option("path", f"{folder}/{k:02d}_{parts[k].name}")
+         .bucketBy(buckets, *AK).format("parquet").saveAsTable(name))
+        stored = spark.table(name)
+        stored.schema  # resolves the table before its entry goes
+        spark.sql(f"DROP TABLE {name}")
+        return stored
 
     with ThreadPoolExecutor(max_workers=STAGING_JOBS) as pool:
-        list(pool.map(write, range(len(parts))))
-    return [Part(p.name, spark.read.parquet(path), p.keys, p.items) for p, path in zip(parts, paths)]
+        stored = list(pool.map(write, range(len(parts))))
+    return [Part(p.name, frame, p.keys, p.items) for p, frame in zip(parts, stored)]
 
 
 def admission_day_panel_with(spark: SparkSession, data_dir: str, extra: dict[str, DataFrame] | None = None,
                              staging: str | None = None) -> DataFrame:
     """The wide table from the tables in ``data_dir`` and the given optional event tables.
 
-    With ``staging`` (a folder on shared storage), the feature tables are
+    With ``staging`` (a new folder on shared storage), the feature tables are
     stored there before they are joined (see ``stage_parts``)."""
-    spine = day_spine(table(spark, data_dir, "admissions"))
+    admissions = table(spark, data_dir, "admissions")
     parts = panel_parts(spark, data_dir, extra)
     if staging:
-        parts = stage_parts(spark, parts, staging)
-    return admission_day_panel_from(spine, parts)
+        buckets = bucket_count(spark, bounds(spark, data_dir))
+        parts = stage_parts(spark, parts, staging, buckets)
+        admissions = admissions.repartition(buckets, *AK)
+    return admission_day_panel_from(day_spine(admissions), parts)
 
 
 def admission_day_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     # parallel); large ones are still coalesced to the advisory partition size.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Tables bucketed by admission also join on the day key without a shuffle.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from careday.keys import SRC
+from careday.sources.records import csv_records
 from careday.sources.store import EMPTY_TEXT, replace_table
 from careday.sources.tables import require_columns
 
@@ -46,11 +47,15 @@ def typed(text: Column, dtype: DataType) -> Column:
 
 
 def _text_rows(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    """The fields of headered CSV files as text; quoted empty fields come back as ``EMPTY_TEXT``."""
-    reader = spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
-    if multi_line:
-        reader = reader.option("multiLine", True).option("lineSep", "\n")
-    return reader.option("nullValue", "").option("emptyValue", EMPTY_TEXT).csv(path)
+    """The fields of headered CSV files as text, and ``src_order``; quoted empty fields come back as ``EMPTY_TEXT``."""
+    options = {"escape": '"', "nullValue": "", "emptyValue": EMPTY_TEXT}
+    reader = spark.read.options(header=True, inferSchema=False, **options)
+    if not multi_line:
+        return reader.csv(path).withColumn(SRC, csv_order())
+    columns = reader.options(multiLine=True, lineSep="\n").csv(path).columns
+    schema = StructType([StructField(name, StringType()) for name in columns])
+    fields = F.from_csv("text", schema.toDDL(), options | {"multiLine": "true", "lineSep": "\n"})
+    return csv_records(spark, path).select(fields.alias("_f"), F.struct("file", "block", "row").alias(SRC)).select("_f.*", SRC)
 
 
 def _field(name: str, tokens: list[str]) -> Column:
@@ -65,14 +70,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, null_tokens: li
 
     Columns of the schema absent from the header read as null; other header
     columns are dropped.  A doubled quote inside quotes is a quote.  Large files
-    are split over tasks; where quoted fields span lines, set ``multi_line``,
-    which reads each file in one task.
+    are split over tasks, also where quoted fields span lines; that takes
+    ``multi_line``, and a pass over the files to find where records start.
     """
     tokens = DEFAULT_NULL_TOKENS if null_tokens is None else null_tokens
     text = _text_rows(spark, path, multi_line)
     cols = [(typed(_field(f.name, tokens), f.dataType) if f.name in text.columns else F.lit(None).cast(f.dataType))
             .alias(f.name) for f in schema.fields]
-    return text.select(*cols, *([csv_order().alias(SRC)] if ordered else []))
+    return text.select(*cols, *([SRC] if ordered else []))
 
 
 def ingest_csv(spark: SparkSession, path: str, schema: StructType, folder: str, keys: list[str],
@@ -94,7 +99,7 @@ def ingest_csv(spark: SparkSession, path: str, schema: StructType, folder: str,
                        F.concat(F.lit(f"unreadable {f.name}: "), _field(f.name, tokens)))
                 for f in present if f.name in keys or isinstance(f.dataType, TimestampNTZType)]
     cols = [values.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields]
-    rows = text.select(*cols, csv_order().alias(SRC), F.coalesce(*reasons).alias("reason"))
+    rows = text.select(*cols, SRC, F.coalesce(*reasons).alias("reason"))
     replace_table(rows.withColumn("rejected", F.col("reason").isNotNull()), folder, partition_by=["rejected"])
     kind = StructType([*rows.schema.fields, StructField("rejected", BooleanType())])
     return spark.read.schema(kind).parquet(folder).where(~F.col("rejected")).drop("rejected", "reason")

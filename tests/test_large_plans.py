@@ -3,10 +3,12 @@ bound (two-phase daily rollups, shuffle joins) give the same results."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 import careday.operators.codes as codes_ops
-from careday.plans import chart, codes, labs, medications, stays
+from careday.plans import chart, codes, labs, medications, panel, stays
 from tests.helpers import SQL_DIR, assert_same, duck
 
 QUERIES = [labs.other_labs_daily, labs.vanco_daily, chart.chart_item_daily, medications.prescriptions_daily,
@@ -23,5 +25,29 @@ def nothing_fits(monkeypatch):
 def test_beyond_the_broadcast_bound(spark, sf001, nothing_fits, query):
     df = query(spark, sf001)
     plan = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" not in plan.lower()
+    # The list of frequent codes is broadcast on both sides of its join: its length is bounded whatever the data.
+    assert plan.lower().count("broadcast") == (2 if query is codes.diagnoses_summary else 0)
     assert_same(df, duck(sf001), (SQL_DIR / f"{query.__name__}.sql").read_text())
+
+
+def test_stored_feature_tables_join_without_a_shuffle(spark, sf0001):
+    """As on tables too large to broadcast, the panel's joins move nothing but the admissions."""
+    off = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in off}
+    wide = panel.admission_day_panel(spark, sf0001)
+    for key, value in off.items():
+        spark.conf.set(key, value)
+    try:
+        plan = wide.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert plan.count("SortMergeJoin") > 10 and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_texts_of_an_admission_are_stored_once(spark, sf0001, scratch):
+    panel.admission_day_panel_with(spark, sf0001, staging=f"{scratch}/parts")
+    for name in ("diagnoses_summary", "drg_summary"):
+        folder = next(p for p in os.listdir(f"{scratch}/parts") if p.endswith(name))
+        stored = spark.read.parquet(f"{scratch}/parts/{folder}")
+        assert stored.count() == stored.select("subject_id", "hadm_id").distinct().count() > 0

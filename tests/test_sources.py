@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from careday.operators.quality import filter_audit
 from careday.session import job_folder
 from careday.sources.csv import coerce_keys, ingest_csv, read_csv
 from careday.sources.schemas import SCHEMAS
+from careday.sources.records import csv_records
 from careday.sources.store import export_csv
 from careday.sources.tables import MissingColumnsError, read_table
 
@@ -114,3 +117,28 @@ def test_ingest_sets_unreadable_rows_aside(spark, scratch):
     assert [r["reason"] for r in aside] == ["unreadable subject_id: x", "unreadable charttime: soon", "no hadm_id"]
     with pytest.raises(MissingColumnsError):
         ingest_csv(spark, f"{scratch}/emar.csv", SCHEMAS["emar"], folder, AK, ["medication"])
+
+
+@pytest.mark.parametrize("block", ["64", "300", "100000"])
+def test_records_that_span_lines_are_read_by_many_tasks(spark, scratch, block):
+    # Made-up notes with quotes and line breaks in odd places.
+    rng = random.Random(8)
+    parts = ["a", "\n", '"', ",", "\r\n", " ", "é", '""', "\n\n", "x" * 90]
+    texts = [None if rng.random() < 0.1 else "".join(rng.choices(parts, k=rng.randrange(7))) for _ in range(120)]
+    rows = [(k, t, rng.choice(["b", None, "c\n"])) for k, t in enumerate([*texts, "\n" * 700, "last"])]
+    notes = spark.createDataFrame(rows, "labevent_id long, value string, flag string")
+    export_csv(notes.coalesce(1), f"{scratch}/one")
+    export_csv(notes.repartition(3), f"{scratch}/three")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        back = read_csv(spark, f"{scratch}/one", notes.schema, null_tokens=[], multi_line=True)
+        assert [tuple(r)[:3] for r in back.orderBy("src_order").collect()] == rows
+        tasks = csv_records(spark, f"{scratch}/one").select(F.countDistinct("block")).first()[0]
+        assert tasks > 5
+        back = read_csv(spark, f"{scratch}/three", notes.schema, null_tokens=[], multi_line=True)
+        assert sorted(tuple(r)[:3] for r in back.select("labevent_id", F.coalesce("value", F.lit("~")), F.coalesce("flag", F.lit("~"))).collect()) == [
+            tuple("~" if x is None else x for x in r) for r in rows]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 import shutil
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from careday.plans.incremental import BufferedDays, DailyFeatureStore, daily_fea
 from careday.plans.labs import lab_measures, other_labs_by_day
 from careday.plans.medications import provider_orders_by_day
 from careday.session import job_folder
+from careday.sources.published import Published
 from careday.sources.store import KeyedStore, append_batch, read_batches, read_csv_export, replace_table
 from careday.sources.tables import MissingColumnsError, table_path
 from careday.streaming.daily import lab_daily_stream_from
@@ -29,11 +32,49 @@ def test_spine_csv_export_round_trip_and_rerun_replaces(spark, sf0001):
     stored = A.write_spine(spine, folder)
     stored = A.write_spine(spine, folder)
     assert stored.count() == spine.count()
-    back = read_csv_export(spark, f"{folder}/csv", stored.schema)
+    back = read_csv_export(spark, f"{Published(spark, folder).current()}/csv", stored.schema)
     assert back.count() == spine.count()
     assert back.exceptAll(stored).count() == 0
 
 
+RERUN = """
+import sys
+from careday.plans.admissions import admission_day_spine
+from careday.session import build_session
+spark = build_session(master="local[2]", shuffle_partitions=2, extra={"spark.checkpoint.dir": sys.argv[3]})
+admission_day_spine(spark, sys.argv[1], sys.argv[2])
+"""
+
+
+def test_another_process_replaces_the_spine(spark, data_root, scratch):
+    output = Published(spark, f"{scratch}/spine")
+    assert output.current() is None
+    old = A.admission_day_spine(spark, f"{data_root}/sf0.001", output.folder)
+    before = output.current()
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-c", RERUN, f"{data_root}/sf0.01", output.folder, f"{scratch}/checkpoint"], check=True, cwd=root,
+                   env=os.environ | {"PYTHONPATH": root}, timeout=300)
+    new = spark.read.parquet(f"{output.current()}/table")
+    assert output.current() != before and new.count() > old.count() > 0
+
+
+def test_a_stop_halfway_leaves_the_published_version(spark, scratch):
+    output = Published(spark, f"{scratch}/output")
+    write = lambda x: lambda path: spark.createDataFrame([(x,)], "x long").write.parquet(path)
+    output.publish(write(1))
+
+    def stopped(path):
+        write(2)(path)
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        output.publish(stopped)
+    assert spark.read.parquet(output.current()).first().x == 1
+    for x in range(3, 14):
+        output.publish(write(x))
+        assert spark.read.parquet(output.current()).first().x == x
+
+
 def test_existing_data_outside_run_folders_is_never_replaced(spark, scratch):
     target = f"{scratch}/existing"
     spark.createDataFrame([(1,)], "x long").write.parquet(target)
