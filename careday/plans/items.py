@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from careday.functions.dates import read_datetime
 from careday.functions.names import item_feature_names
 from careday.functions.ordering import by_time
-from careday.functions.text import (CHART_TEXT_MISSING, OUTPUT_TEXT_MISSING, iso_text, null_if_in,
-                                    parse_iso_datetime, plain_number, trim_blanks)
+from careday.functions.text import (CHART_TEXT_MISSING, OUTPUT_TEXT_MISSING, iso_text, null_if_in, plain_number,
+                                    trim_blanks)
 from careday.keys import DK
 from careday.operators import rollup as R
 from careday.operators.codes import bounded_broadcast
 from careday.plans.chart import dictionary_slice
-from careday.plans.common import raw
+from careday.plans.common import bounds, raw, table
 from careday.session import job_folder
 from careday.sources.store import replace_table
 
@@ -31,10 +31,7 @@ def datetime_items_by_day(bounds_df: DataFrame, events: DataFrame, d_items: Data
     as ISO text; with none, the last row's text (placeholders as null).  ``formats``
     lists forms to read besides ISO (see ``careday.functions.dates``)."""
     items = dictionary_slice(d_items, "datetimeevents")
-    time = parse_iso_datetime("value")
-    if formats:
-        time = F.coalesce(time, read_datetime("value", formats))
-    ev = events.join(bounded_broadcast(items), "itemid", "left_semi").withColumn("_dt", time)
+    ev = events.join(bounded_broadcast(items), "itemid", "left_semi").withColumn("_dt", read_datetime("value", formats))
     order = by_time("charttime")
     measures = [R.last_non_null("_last_dt", F.col("_dt"), order),
                 R.last_row_value("_last_text", null_if_in(F.col("value"), CHART_TEXT_MISSING), order)]
@@ -84,3 +81,8 @@ def datetime_event_values(spark: SparkSession, data_dir: str, formats: Sequence[
     unread = timed.where(F.col("value").isNotNull() & F.col("value_time").isNull()).select(*events.columns)
     replace_table(unread, f"{job_folder(spark, 'datetime_event_values')}/unread")
     return timed
+
+
+def datetime_items_daily(spark: SparkSession, data_dir: str, formats: Sequence[str] = CHARTED_FORMATS) -> DataFrame:
+    """Per admission day and datetime item: the last charted date-time as ISO text, else the last text."""
+    return datetime_items_by_day(bounds(spark, data_dir), table(spark, data_dir, "datetimeevents"), raw(spark, data_dir, "d_items"), formats)

@@ -28,7 +28,7 @@ from careday.plans.chart import (cell_text, chart_item_feature_names, chart_item
                                  item_cells, named_items)
 from careday.plans.codes import diagnoses_by_admission, drg_by_admission, procedures_by_day
 from careday.plans.common import anchor, bounds, raw, shared_bounds, table
-from careday.plans.items import (datetime_items_by_day, feature_names_for, output_items_by_day)
+from careday.plans.items import (CHARTED_FORMATS, datetime_items_by_day, feature_names_for, output_items_by_day)
 from careday.plans.labs import other_labs_by_day, vanco_by_day
 from careday.plans.medications import (emar_by_day, ingredients_by_day, inputs_by_day, pharmacy_by_day,
                                        prescriptions_by_day, procedure_events_by_day, provider_orders_by_day)
@@ -95,7 +95,7 @@ def panel_parts(spark: SparkSession, data_dir: str, extra: dict[str, DataFrame]
             parts.append(daily(name, build(b, extra[source])))
     if "datetimeevents" in extra:
         dt_names = collect_names(feature_names_for(d_items, "datetimeevents", "datetimeevents_"))
-        long = datetime_items_by_day(b, extra["datetimeevents"], d_items)
+        long = datetime_items_by_day(b, extra["datetimeevents"], d_items, CHARTED_FORMATS)
         parts.append(Part("datetime_items_daily", item_cells(long, dt_names, F.col("value_text")), DK, dt_names))
     if "outputevents" in extra:
         out_names = collect_names(feature_names_for(d_items, "outputevents", "outputevents_"))

@@ -9,14 +9,16 @@ in the files (``src_order``), taken at the scan before any shuffle.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from careday.keys import SRC
 from careday.sources.records import csv_records
+from careday.sources.schemas import SCHEMAS
 from careday.sources.store import EMPTY_TEXT, replace_table
-from careday.sources.tables import require_columns
+from careday.sources.tables import NOTHING_STORED, require_columns, table_path
 
 # Text read as missing by default: the usual CSV placeholders for "no value"
 # (as the common pandas reader treats them).
@@ -105,6 +107,26 @@ def ingest_csv(spark: SparkSession, path: str, schema: StructType, folder: str,
     return spark.read.schema(kind).parquet(folder).where(~F.col("rejected")).drop("rejected", "reason")
 
 
+def load_csv_folder(spark: SparkSession, csv_dir: str, data_dir: str, null_tokens: list[str] | None = None) -> list[str]:
+    """Load every known extract ``<csv_dir>/<table>.csv`` into ``<data_dir>/<table>.parquet``.
+
+    Every job of the library then runs on ``data_dir``.  Rows keep their order in the files.
+    Values that can't be read are null.  Returns the tables that were found; a table that
+    ``data_dir`` already holds makes the load fail."""
+    loaded = []
+    for name, schema in SCHEMAS.items():
+        path = f"{csv_dir.rstrip('/')}/{name}.csv"
+        try:
+            rows = read_csv(spark, path, schema, null_tokens=null_tokens, multi_line=True)
+        except AnalysisException as error:
+            if error.getCondition() in NOTHING_STORED:
+                continue
+            raise
+        replace_table(rows.repartitionByRange(SRC).sortWithinPartitions(SRC).drop(SRC), table_path(data_dir, name))
+        loaded.append(name)
+    return loaded
+
+
 def coerce_keys(df: DataFrame, keys: list[str], required: list[str] | None = None) -> DataFrame:
     """Ids as 64-bit integers (junk becomes null); rows lacking a key or a
     required column are dropped."""

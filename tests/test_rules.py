@@ -277,7 +277,8 @@ def test_microbiology_last_values_and_numeric_columns(spark):
     r = microbiology_by_day(bounds(spark), micro_frame(spark, rows)).first()
     assert r["day_index"] == 1
     # quantity is mostly numeric: its last numeric value by chart time; text columns keep their last text.
-    assert r["micro_quantity"] == "5" and r["micro_org_name"] == "E. coli" and r["micro_microevent_id"] == 3.0
+    assert r["micro_quantity"] == "5.0" and r["micro_org_name"] == "E. coli" and r["micro_microevent_id"] == 3
+    assert microbiology_by_day(bounds(spark), micro_frame(spark, rows), numeric="max").first()["micro_quantity"] == "7.0"
 
 
 def test_microbiology_uses_chartdate_without_charttime(spark):

@@ -77,7 +77,7 @@ def test_microbiology_falls_back_to_text_and_to_the_chart_date(spark):
             (1, 10, ts("2030-03-03"), None, "few", ("f", 2))]
     micro = spark.createDataFrame(rows, "subject_id long, hadm_id long, chartdate timestamp_ntz, charttime timestamp_ntz, quantity string, "
                                         "src_order struct<file:string,row:long>")
-    assert {r.day_index: r.micro_quantity for r in microbiology_by_day(bounds, micro).collect()} == {1: "5", 2: "few"}
+    assert {r.day_index: r.micro_quantity for r in microbiology_by_day(bounds, micro).collect()} == {1: "5.0", 2: "few"}
 
 
 def test_fluid_balance_by_hand(spark):

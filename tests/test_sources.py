@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from careday.keys import AK
 from careday.operators.columns import ManyToOneError, attach_static, project_columns, relabel_items
 from careday.operators.quality import filter_audit
+from careday.plans.labs import other_labs_daily
+from careday.plans.medications import prescriptions_daily
 from careday.session import job_folder
-from careday.sources.csv import coerce_keys, ingest_csv, read_csv
+from careday.sources.csv import coerce_keys, ingest_csv, load_csv_folder, read_csv
 from careday.sources.schemas import SCHEMAS
 from careday.sources.records import csv_records
 from careday.sources.store import export_csv
@@ -142,3 +144,13 @@ def test_records_that_span_lines_are_read_by_many_tasks(spark, scratch, block):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_daily_features_from_a_csv_folder_equal_those_from_tables(spark, sf0001, scratch):
+    for name in ("admissions", "labevents", "prescriptions"):
+        rows = read_table(spark, sf0001, name)
+        export_csv(rows.repartitionByRange(3, "src_order").sortWithinPartitions("src_order").drop("src_order"), f"{scratch}/csv/{name}.csv")
+    assert sorted(load_csv_folder(spark, f"{scratch}/csv", f"{scratch}/tables", null_tokens=[])) == ["admissions", "labevents", "prescriptions"]
+    for job in (other_labs_daily, prescriptions_daily):
+        loaded, given = job(spark, f"{scratch}/tables"), job(spark, sf0001)
+        assert loaded.exceptAll(given).count() == given.exceptAll(loaded).count() == 0 < given.count()
