@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from careday.session import checkpoint_root
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
-#: Distinct words whose tokens a task remembers.
+#: Distinct words whose tokens a Python worker remembers, and as many older ones.
 KNOWN_WORDS = 250_000
 
 _LETTERS_AND_MARKS = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;?!]*)")
@@ -32,9 +33,9 @@ _LETTERS_AND_MARKS = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;?!]*)")
 class WordEncoder:
     """Encodes texts with a tokenizer that treats every white-space separated word by itself.
 
-    Each distinct word is encoded once and then looked up.  Words of plain
-    letters go straight to the tokenizer's model; any other word takes the
-    tokenizer's whole course.
+    A word is encoded once and then looked up.  When many words are known, those not
+    seen for long are forgotten.  Words of plain letters go straight to the tokenizer's
+    model; any other word takes the tokenizer's whole course.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -44,6 +45,7 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.known: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
         self.plain = self._lowers_and_splits()
 
     def _lowers_and_splits(self) -> bool:
@@ -72,18 +74,24 @@ class WordEncoder:
         found = list(map(self.known.get, words))
         if None in found:
             if len(self.known) > KNOWN_WORDS:
-                self.known = {"": b""}
+                self.known, self.older = {"": b""}, self.known
             for at, ids in enumerate(found):
                 if ids is None:
                     word = words[at]
-                    found[at] = self.known.get(word) or self.known.setdefault(word, self._encode(word))
+                    found[at] = self.known.get(word) or self.known.setdefault(word, self.older.get(word) or self._encode(word))
         return b"".join(found)
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this Python worker, which goes on from task to task with the words it knows."""
+    return WordEncoder(tokenizer_file)
+
+
 def _place(tokenizer_file: str, end_token: int):
     """Encode a partition's documents and lay them end to end."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, at = WordEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, at = worker_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         end = np.array([end_token], "<u4").tobytes()
         for batch in (part for whole in batches for part in slices(whole)):
             ids = [encoder.encode(text or "") + end for text in batch.column(1).to_pylist()]

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from careday.llm import packing
 from careday.llm.packing import WordEncoder, pack
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -55,3 +56,10 @@ def test_pieces_rebuild_every_document(spark, length):
 
 def test_no_documents(spark):
     assert pack(spark.createDataFrame([], "doc_id long, text string"), FILE).collect() == []
+
+
+def test_forgotten_words_are_encoded_alike(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 3)
+    tokenizer, encoder = Tokenizer.from_file(FILE), WordEncoder(FILE)
+    for text in [*filter(None, texts()), *filter(None, texts())]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
