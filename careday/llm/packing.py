@@ -46,27 +46,34 @@ class WordEncoder:
         self.spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.known: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
+        self.plain = True  # while it is tried out
         self.plain = self._lowers_and_splits()
+        self.known = {"": b""}
 
     def _lowers_and_splits(self) -> bool:
         """Whether the shortcut for plain words gives the tokenizer's own result."""
         probes = ["Straßen,", "the.", "ÉTÉ?!", "Ñandú", "A", "to;:"]
-        return all(self._plain(word) == self.tokenizer.encode(word, add_special_tokens=False).ids for word in probes)
+        return all(self._plain(word) == np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes() for word in probes)
 
-    def _plain(self, word: str) -> list[int] | None:
+    def _plain(self, word: str) -> bytes | None:
+        """The tokens of plain letters with or without marks after them: those of the lower-case letters, then of the marks."""
         parts = _LETTERS_AND_MARKS.fullmatch(word)
         if not parts:
             return None
-        letters = parts[1].lower()
-        letters = letters if letters.isascii() else self.spell(letters)[0][0]
-        marks = self.model.tokenize(parts[2]) if parts[2] else []
-        return [token.id for token in (*self.model.tokenize(letters), *marks)]
+        letters, marks = parts[1].lower(), parts[2]
+        if letters == word:
+            return self._tokens(letters if letters.isascii() else self.spell(letters)[0][0])
+        return self._ids(letters) + (self._ids(marks) if marks else b"")
+
+    def _tokens(self, spelled: str) -> bytes:
+        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(spelled)])
+
+    def _ids(self, word: str) -> bytes:
+        return self.known.get(word) or self.known.setdefault(word, self.older.get(word) or self._encode(word))
 
     def _encode(self, word: str) -> bytes:
         ids = self._plain(word) if self.plain else None
-        if ids is None:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes() if ids is None else ids
 
     def encode(self, text: str) -> bytes:
         """The text's token ids, as little-endian unsigned 32-bit numbers."""
@@ -77,8 +84,7 @@ class WordEncoder:
                 self.known, self.older = {"": b""}, self.known
             for at, ids in enumerate(found):
                 if ids is None:
-                    word = words[at]
-                    found[at] = self.known.get(word) or self.known.setdefault(word, self.older.get(word) or self._encode(word))
+                    found[at] = self._ids(words[at])
         return b"".join(found)
 
 
