@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from careday.llm.arrow import map_texts, texts_of
+from careday.session import checkpoint_root
 
 WINDOW = 10
-#: Characters of benchmark text whose windows a task holds at once; a larger
-#: benchmark is scanned for in several passes.
-PASS_CHARS = 32_000_000
+#: Characters of benchmark text whose windows a task holds at once, in about 150 MB; a
+#: larger benchmark is scanned for in several passes.
+PASS_CHARS = 2_000_000
 #: A document with at least this share of hit words is dropped, not cut.
 DROP_SHARE = 0.5
 
@@ -90,15 +91,44 @@ class WindowIndex:
         return len(words), [] if hit is None else np.flatnonzero(hit).tolist(), sorted(items)
 
 
-def _passes(benchmark: DataFrame, item_column: str, item_text_column: str, pass_chars: int) -> list[Broadcast]:
-    """The benchmark's items as (id, text), in parts of about ``pass_chars`` characters by its measured size."""
+def _parts(benchmark: DataFrame, item_column: str, item_text_column: str, pass_chars: int) -> list[DataFrame]:
+    """The benchmark's items (id as text, text) in parts of about ``pass_chars`` characters by its measured size."""
     items = (benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text_column).alias("text"))
              .dropna())
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     count = max(1, -(-chars // pass_chars))
-    parts = (items.where(F.pmod(F.xxhash64("item", "text"), F.lit(count)) == number) for number in range(count))
-    share = benchmark.sparkSession.sparkContext.broadcast
-    return [share([(row.item, row.text.encode()) for row in part.toLocalIterator()]) for part in parts]
+    return [items.where(F.pmod(F.xxhash64("item", "text"), F.lit(count)) == number) for number in range(count)]
+
+
+def _share(part: DataFrame) -> Broadcast:
+    return part.sparkSession.sparkContext.broadcast([(row.item, row.text.encode()) for row in part.toLocalIterator()])
+
+
+def _scan(docs: DataFrame, id_column: str, text_column: str, items: Broadcast | None, window: int) -> DataFrame:
+    results = StructType([StructField("n_words", LongType()), StructField("words", ArrayType(LongType())),
+                          StructField("items", ArrayType(StringType()))])
+    return map_texts(docs, id_column, text_column, results, lambda: WindowIndex(items.value if items else [], window).scan)
+
+
+def _with_key(docs: DataFrame, id_column: str | None, text_column: str) -> tuple[DataFrame, str]:
+    """The documents with a key for their text and id; equal rows share it, and so do their findings."""
+    key, text = "_".join(["key", *docs.columns]), F.col(f"`{text_column}`")  # no column has this name
+    own = [F.col(f"`{id_column}`").alias("id")] if id_column else []
+    return docs.withColumn(key, F.struct(*own, F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))), key
+
+
+def _hits_of_all(keyed: DataFrame, key: str, text_column: str, parts: list[DataFrame], window: int) -> DataFrame:
+    """What all parts of the benchmark find together, one row per key that is hit.
+
+    One part is held at a time; its findings are stored before the next is loaded."""
+    checkpoint_root(keyed.sparkSession)
+    found = []
+    for part in parts:
+        items = _share(part)
+        found.append(_scan(keyed, key, text_column, items, window).where(F.size("words") > 0).checkpoint())
+        items.destroy()
+    merged = [F.array_sort(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name) for name in ("words", "items")]
+    return reduce(DataFrame.union, found).groupBy(key).agg(F.max("n_words").alias("n_words"), *merged)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -109,18 +139,17 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
     A word is hit if it lies inside any occurrence of a window.  An item with
     fewer words than a window, but not none, is one shorter window.  Null texts
     have no words; items without id or text are ignored.  The documents are
-    scanned once for every ``pass_chars`` characters of the benchmark, and the
-    findings merged; document ids must be unique if that takes more than one pass.
+    scanned once for every ``pass_chars`` characters of the benchmark; the result
+    does not depend on that number.
     """
-    results = StructType([StructField("n_words", LongType()), StructField("words", ArrayType(LongType())),
-                          StructField("items", ArrayType(StringType()))])
-    passes = _passes(benchmark, item_column, item_text_column, pass_chars)
-    scans = [map_texts(docs, id_column, text_column, results, lambda items=items: WindowIndex(items.value, window).scan)
-             for items in passes]
-    if len(scans) == 1:
-        return scans[0]
-    merged = [F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name) for name in ("words", "items")]
-    return reduce(DataFrame.union, scans).groupBy(id_column).agg(F.max("n_words").alias("n_words"), *merged)
+    parts = _parts(benchmark, item_column, item_text_column, pass_chars)
+    if len(parts) == 1:
+        return _scan(docs, id_column, text_column, _share(parts[0]), window)
+    keyed, key = _with_key(docs.select(F.col(id_column), F.col(text_column).cast("string")), id_column, text_column)
+    hits = _hits_of_all(keyed, key, text_column, parts, window).select(key, F.col("words").alias("hit"), F.col("items").alias("of"))
+    filled = [F.coalesce(new, old).alias(old) for new, old in (("hit", "words"), ("of", "items"))]
+    return (_scan(keyed, key, text_column, None, window).join(hits, key, "left")
+            .select(F.col(f"`{key}`.id").alias(id_column), "n_words", *filled))
 
 
 def remove_words(text: bytes, positions: list[int]) -> bytes:
@@ -172,21 +201,36 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text_column: str = "tex
 
     Hit words are cut out of the text.  A document of which ``drop_share`` or
     more is hit is dropped.  Documents without a hit stay as they are, null and
-    empty texts included.
+    empty texts included.  The result does not depend on ``pass_chars``.
     """
     columns = [F.col(f"`{name}`") for name in docs.columns]
+    parts = _parts(benchmark, item_column, item_text_column, pass_chars)
+    if len(parts) > 1:
+        return _decontaminate_in_passes(docs, text_column, parts, window, drop_share)
     verdict = "_".join(["cleaned", *docs.columns])  # no column has this name
-    for items in _passes(benchmark, item_column, item_text_column, pass_chars):
-        clean = _cleaner(items, window, drop_share)
-        docs = (docs.withColumn(verdict, clean(F.col(text_column))).where(F.col(f"`{verdict}`.kept"))
-                .withColumn(text_column, F.col(f"`{verdict}`.text")).select(*columns))
-    return docs
-
-
-def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document stems from the benchmark, and a digest of the items found."""
-    found = contamination(spark.read.parquet(f"{data_dir}/documents.parquet"),
-                          spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    hit = F.size("words").cast("long")
-    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
-                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+    clean = _cleaner(_share(parts[0]), window, drop_share)
+    return (docs.withColumn(verdict, clean(F.col(text_column))).where(F.col(f"`{verdict}`.kept"))
+            .withColumn(text_column, F.col(f"`{verdict}`.text")).select(*columns))
+
+
+@F.arrow_udf(StringType())
+def _without_words(texts: pa.Array, positions: pa.Array) -> pa.Array:
+    left = [remove_words(text, words) for text, words in zip(texts_of(texts), positions.to_pylist(), strict=True)]
+    return pa.array(left, pa.binary()).cast(pa.string())
+
+
+def _decontaminate_in_passes(docs: DataFrame, text_column: str, parts: list[DataFrame], window: int, drop_share: float) -> DataFrame:
+    """Gather the hits of all parts, then drop or cut; cut texts are searched again, since a cut can join words to a window."""
+    clean, left, columns = [], docs, [F.col(f"`{name}`") for name in docs.columns]
+    while True:
+        keyed, key = _with_key(left, None, text_column)
+        found = "_".join(["found", *keyed.columns])
+        hits = _hits_of_all(keyed, key, text_column, parts, window).select(key, F.struct("n_words", "words").alias(found)).checkpoint()
+        clean.append(keyed.join(hits, key, "left_anti").select(*columns))
+        if hits.isEmpty():
+            return reduce(DataFrame.union, clean)
+        words = F.col(f"`{found}`.words")
+        hit = keyed.join(hits, key)
+        if left is docs:
+            hit = hit.where(F.size(words) < drop_share * F.col(f"`{found}`.n_words"))
+        left = hit.withColumn(text_column, _without_words(F.col(f"`{text_column}`"), words)).select(*columns).checkpoint()

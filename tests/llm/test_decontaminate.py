@@ -71,6 +71,24 @@ def test_passages_are_cut_and_the_rest_stays(spark, pass_chars):
             assert len(words(got[i])) <= len(kept) and set(words(got[i])) <= set(kept)
 
 
+def test_one_pass_and_many_give_equal_results(spark):
+    rng = random.Random(9)
+    docs, items = corpus()
+    passages = [" ".join(words(text)) for item, text in items if item is not None and len(words(text)) > 9]
+    filler = lambda n: " ".join(rng.choices(["so", "it", "goes"], k=n))
+    # Texts of which several items make up more than half only together; repeated rows, ids and null ids.
+    mixed = [(100 + k, f"{filler(k)} {a} {filler(4)} {b} {filler(k)}") for k, (a, b) in enumerate(zip(passages * 2, passages[1:] * 2))]
+    # The cut joins two halves to another window.
+    half = words(passages[0])
+    mixed.append((300, f"{filler(40)} {' '.join(half[:5])} {passages[1]} {' '.join(half[5:])} {filler(40)}"))
+    rows = [*docs, *mixed, *mixed[:3], (100, "another text"), (None, mixed[0][1]), (None, "clean"), (None, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    for function in (module.contamination, module.decontaminate):
+        once, often = (sorted(map(str, function(frame, bench, pass_chars=n).collect())) for n in (10**6, 150))
+        assert once == often and len(once) > len(docs)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
