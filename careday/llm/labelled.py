@@ -25,8 +25,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_column: str, per_c
     """
     order = F.xxhash64(F.lit("sample"), F.col(id_column))
     known = labels.select(F.col(id_column), F.col(label_column).cast("int").alias("label"))
-    # Twice as many labels as needed, since some documents are missing or too long.
-    drawn = [known.where(F.col("label") == label).orderBy(order).limit(2 * per_class) for label in (0, 1)]
     texts = docs.select(F.col(id_column), F.col(text_column).alias("text"), *extra).where(F.length("text") <= LONGEST_FITTED)
+    # Only the ids meet the labels; the texts are read for those drawn.
+    there = texts.select(id_column).join(known, id_column)
+    drawn = [there.where(F.col("label") == label).distinct().orderBy(order, id_column).limit(per_class) for label in (0, 1)]
     found = texts.join(F.broadcast(drawn[0].union(drawn[1])), id_column).withColumn("order", order)
     return [row for label in (0, 1) for row in found.where(F.col("label") == label).orderBy("order", "text").limit(per_class).collect()]

@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from careday.llm import quality, toxicity
-from careday.llm.labelled import labelled_sample
+from careday.llm.labelled import in_fold, labelled_sample
 
 
 def texts(kind, n, seed):
@@ -61,3 +61,38 @@ def test_the_sample_is_bounded_and_repeatable(spark):
     first = labelled_sample(docs, labels, "toxic", 40)
     assert [r.label for r in first] == [0] * 40 + [1] * 40
     assert first == labelled_sample(docs.repartition(7), labels.repartition(3), "toxic", 40)
+
+
+def test_labels_without_documents_do_not_shrink_the_sample(spark):
+    docs = spark.range(300).selectExpr("id * 200 AS doc_id", "concat('text ', id) AS text")
+    labels = spark.range(60_000).selectExpr("id AS doc_id", "int(id % 400 = 0) AS toxic")
+    assert [r.label for r in labelled_sample(docs, labels, "toxic", 100)] == [0] * 100 + [1] * 100
+
+
+def test_training_finds_toxic_texts_that_the_untrained_network_misses(spark, data_root):
+    """On held-out documents.  About one text in ten is labelled toxic without a word that tells."""
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    held_out = in_fold("doc_id", 5, 0)
+    fitted = [(r.label, r.text.encode(), r.lang) for r in labelled_sample(docs, labels.where(~held_out), "toxic", 3000, extra=("lang",))]
+    rest = docs.join(labels.where(held_out), "doc_id").select("text", "toxic").dropna().collect()
+
+    def judged(epochs):
+        model = toxicity.fit_toxicity(fitted, 0.1, epochs)
+        words = toxicity.WordRows(model.rows)
+        found = np.array([model.score(words.of(r.text.encode())) >= toxicity.THRESHOLD for r in rest])
+        toxic = np.array([r.toxic == 1 for r in rest])
+        return found[toxic].mean(), found[~toxic].mean()
+
+    caught, wrong = judged(toxicity.EPOCHS)
+    untrained, _ = judged(0)
+    assert caught > 0.83 and wrong < 0.02
+    assert caught > untrained + 0.3
+
+
+def test_quality_of_given_held_out_texts(spark, data_root):
+    scored = quality.document_quality(spark, f"{data_root}/sf0.1")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").where("quality IS NOT NULL")
+    rows = scored.where("held_out").join(labels, "doc_id").groupBy("quality").agg({"predicted": "avg"}).collect()
+    kept = dict(map(tuple, rows))
+    assert kept[1] > 0.97 and kept[0] < 0.08
