@@ -30,9 +30,14 @@ def _hashed(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
 
 
+def _bare(line: Column) -> Column:
+    """The line without outer white space, such as the carriage returns of Windows texts."""
+    return F.btrim(line, F.lit(" \t\r\f\v"))
+
+
 def _key(line: Column) -> Column:
-    """128 bits that stand for a line, outer spaces aside."""
-    return _hashed(F.trim(line))
+    """128 bits that stand for a line, outer white space aside."""
+    return _hashed(_bare(line))
 
 
 def _page(text: Column) -> Column:
@@ -85,7 +90,7 @@ def boilerplate_lines(docs: DataFrame, site_column: str = "source", text_column:
     distinct = distinct_pages(docs, site_column, text_column)
     sizes = distinct.groupBy("site").agg(F.count_distinct("original").alias("pages"))
     pages = docs.select(F.col(site_column).alias("site"), F.col(text_column).alias("text")).where("site is not null")
-    keys = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda line: F.trim(line) != ""), _key))
+    keys = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda line: _bare(line) != ""), _key))
 
     def common(seen: DataFrame) -> DataFrame:
         held = seen.groupBy("site", "line").agg(F.count("*").alias("holding")).where(F.col("holding") >= least_pages)

@@ -10,6 +10,7 @@ source.
 from __future__ import annotations
 
 import re
+import string
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
@@ -153,7 +154,7 @@ _BRACKETED = re.compile(rf"[(\[{{<]\s?(?:{_AT}|{_DOT}|[.@])\s?[)\]}}>]")
 _LOOSE_SIGNS = [f" {word} " for word in ("@", *_DOT.split("|"))]
 _SPOKEN_AT = re.compile(rf" (?:{_AT}) [a-z0-9_%+-]+(?: (?:{_DOT}) |\.)[a-z0-9_%+-]")
 _DIGIT_LIKE = frozenset([*_DIGIT_WORDS, *_DOT.split("|")])
-_GAPS = str.maketrans("-,.+", "    ")
+_GAPS = str.maketrans({sign: " " for sign in string.punctuation if sign != "_"})
 
 
 def _may_be_disguised(text: str) -> bool:
@@ -163,8 +164,8 @@ def _may_be_disguised(text: str) -> bool:
     words = text.translate(_GAPS).split()
     if _DIGIT_LIKE.isdisjoint(words):
         return False
-    # The first and the last one may touch other signs.
-    return b"\1\1\1\1\1" in bytes(map(or_, map(_DIGIT_LIKE.__contains__, words), map(str.isdecimal, words)))
+    # Four numbers joined by dots are the shortest disguise.
+    return b"\1\1\1\1" in bytes(map(or_, map(_DIGIT_LIKE.__contains__, words), map(str.isdecimal, words)))
 
 
 def _as_it_stands(text: str, start: int, end: int) -> Iterator[tuple[str, int, int]]:

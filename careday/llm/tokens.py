@@ -87,8 +87,8 @@ class TokenCounter:
                 if splice or following == start:
                     break
                 overlap *= 2
-            if not splice:  # no boundary in the whole chunk: go on with a longer one
-                stop += self.chunk
+            if not splice:  # no boundary in the whole chunk: go on with one twice as long
+                stop += stop - start
                 ends = self._ends(text[start:stop])
                 continue
             before, passed = splice

@@ -57,3 +57,9 @@ def test_documents_equal_sql_with_and_without_broadcast(spark, data_root, monkey
         monkeypatch.setattr(boilerplate, "BROADCAST_LINES", most)
         out = documents_without_boilerplate(spark, f"{data_root}/sf0.01").collect()
         assert {r.doc_id: r.lines_dropped for r in out} == want
+
+
+def test_blank_lines_with_carriage_returns_stay(spark):
+    texts = [(f"page {k}\r\n\r\nown {k}\r\nMenu\r\n \t\r\nend {k}", "site") for k in range(20)]
+    kept = drop_boilerplate(spark.createDataFrame(texts, "text string, source string")).collect()
+    assert {r.text for r in kept} == {f"page {k}\r\n\r\nown {k}\r\n \t\r\nend {k}" for k in range(20)}

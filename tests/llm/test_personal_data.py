@@ -53,6 +53,8 @@ def test_plain_identifiers_equal_the_patterns():
     ("ip", "host ", "one nine two dot one six eight dot one dot one"),
     ("ip", "host ", "192 dot 168 dot 1 dot 1"),
     ("ip", "host ", "eight dot eight dot four dot four"),
+    ("ip", "host ", "eight.eight.four.four"),
+    ("ip", "host (", "192.168.one.one"),
     ("email", "écris à ", "jean arobase exemple.fr"),
     ("email", "escribe a ", "juan arroba ejemplo.es"),
     ("email", "look at ", "jane.doe at example.org"),

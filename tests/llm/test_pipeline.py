@@ -24,6 +24,19 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([(1, "a b c d e"), (None, "v w x y z"), (4, "k l m n o"), (1, "p q r s t")], key=str)
 
 
+def test_columns_with_clashing_names_survive(spark, data_root):
+    docs = spark.createDataFrame([(k, f"word{k} " * 9, "s", k, f"own {k}") for k in range(8)], "doc_id long, text string, source string, _row long, row string")
+    for name, stage in corpus_pipeline.STAGES[1:-1]:
+        kept = stage(spark, docs, f"{data_root}/sf0.001")
+        assert sorted(kept.collect()) == sorted(docs.collect()), name
+
+
+def test_empty_documents_pass_every_stage(spark, data_root):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, f"{data_root}/sf0.001").collect() == [], name
+
+
 def test_all_documents_stay_without_quality_labels(spark, scratch):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     spark.createDataFrame([(1, None)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")

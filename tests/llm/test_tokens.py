@@ -38,3 +38,12 @@ def test_table(spark):
     size = len(SentencePieceProcessor(model_file=MODEL).encode("é two"))
     assert sorted(map(tuple, token_counts(docs, MODEL).collect())) == [(1, 0, 0), (2, 0, 0), (3, 6, size), (3, 6, size)]
     assert token_counts(docs.limit(0), MODEL).collect() == []
+
+
+def test_long_runs_without_a_boundary_take_time_in_proportion(monkeypatch):
+    counter, encoded = TokenCounter(MODEL), []
+    ends = counter._ends
+    monkeypatch.setattr(counter, "_ends", lambda chunk: encoded.append(len(chunk)) or ends(chunk))
+    text = "a" * 400_000
+    assert counter.count(text) == len(counter.model.encode(text))
+    assert sum(encoded) < 12 * len(text)
