@@ -37,12 +37,13 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each group of near-duplicates, with the smallest id; null ids come last."""
+    row = "_".join(["row", *docs.columns])  # no column has this name
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
-    keyed = docs.withColumn("_row", key)
-    groups = simhash.near_duplicates(keyed, "_row")
-    first = groups.where(F.col("_row") == F.col("component_id")).groupBy("_row").count().checkpoint()
-    once = keyed.join(first.where("count = 1"), "_row", "left_semi")
-    repeated = keyed.join(first.where("count > 1"), "_row", "left_semi").dropDuplicates(["_row"])
+    keyed = docs.withColumn(row, key)
+    groups = simhash.near_duplicates(keyed, row)
+    first = groups.where(F.col(row) == F.col("component_id")).groupBy(row).count().checkpoint()
+    once = keyed.join(first.where("count = 1"), row, "left_semi")
+    repeated = keyed.join(first.where("count > 1"), row, "left_semi").dropDuplicates([row])
     return once.union(repeated).select(*docs.columns)
 
 
