@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,10 @@ from careday.session import checkpoint_root
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
-#: Distinct words whose tokens a Python worker remembers, and as many older ones.
-KNOWN_WORDS = 250_000
+#: Distinct words whose tokens a task remembers, and as many older ones.
+KNOWN_WORDS = 150_000
+#: Words that a Python worker keeps between tasks, when its memory may be needed elsewhere.
+KEPT_WORDS = 60_000
 
 _LETTERS_AND_MARKS = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;?!]*)")
 
@@ -87,10 +90,14 @@ class WordEncoder:
                     found[at] = self._ids(words[at])
         return b"".join(found)
 
+    def rest(self) -> None:
+        """Forget all but the words met first, which are the most common ones."""
+        self.known, self.older = dict(islice(self.known.items(), KEPT_WORDS)), {}
+
 
 @lru_cache(maxsize=1)
 def worker_encoder(tokenizer_file: str) -> WordEncoder:
-    """The encoder of this Python worker, which goes on from task to task with the words it knows."""
+    """The encoder of this Python worker, which goes on from task to task with the common words."""
     return WordEncoder(tokenizer_file)
 
 
@@ -113,6 +120,7 @@ def _place(tokenizer_file: str, end_token: int):
                     [batch.column(0), pa.array([part] * len(ids), pa.int32()), pa.array(starts), pa.array(sizes),
                      pa.array([narrow] * len(ids)), pa.array(held, pa.binary())],
                     names=["id", "part", "at", "size", "narrow", "tokens"])
+        encoder.rest()
     return place
 
 

@@ -1,5 +1,6 @@
 """Benchmark hits against a search of every window, and the removal of passages."""
 
+import hashlib
 import random
 import re
 
@@ -95,3 +96,15 @@ def test_empty_tables(spark):
     assert [tuple(r) for r in module.contamination(docs, none).collect()] == [(1, 2, [], [])]
     assert module.contamination(docs.limit(0), none).collect() == []
     assert module.decontaminate(docs, none).collect() == docs.collect()
+
+
+def test_digest_of_given_documents(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    items = spark.read.parquet(f"{folder}/benchmark.parquet").select("item_id", "text").collect()
+    rows = {r.doc_id: r for r in module.benchmark_hits(spark, folder).collect()}
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
+    assert len(rows) == len(docs)
+    for doc, text in docs:
+        total, hit, found = plain_hits(text, items)
+        digest = hashlib.sha256(",".join(found).encode()).hexdigest()
+        assert tuple(rows[doc]) == (doc, total, len(hit), len(found), digest, bool(hit))
