@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -26,9 +25,9 @@ from careday.session import checkpoint_root
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
 #: Distinct words whose tokens a task remembers, and as many older ones.
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 120_000
 #: Words that a Python worker keeps between tasks, when its memory may be needed elsewhere.
-KEPT_WORDS = 60_000
+KEPT_WORDS = 50_000
 
 _LETTERS_AND_MARKS = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;?!]*)")
 
@@ -90,21 +89,27 @@ class WordEncoder:
                     found[at] = self._ids(words[at])
         return b"".join(found)
 
-    def rest(self) -> None:
-        """Forget all but the words met first, which are the most common ones."""
-        self.known, self.older = dict(islice(self.known.items(), KEPT_WORDS)), {}
 
+#: Tokens of common words by tokenizer file, kept by a Python worker from task to task.
+_COMMON: dict[str, dict[str, bytes]] = {}
 
-@lru_cache(maxsize=1)
-def worker_encoder(tokenizer_file: str) -> WordEncoder:
-    """The encoder of this Python worker, which goes on from task to task with the common words."""
-    return WordEncoder(tokenizer_file)
+
+def _task_encoder(tokenizer_file: str) -> WordEncoder:
+    encoder = WordEncoder(tokenizer_file)
+    encoder.known |= _COMMON.get(tokenizer_file, {})
+    return encoder
+
+
+def _keep_common(tokenizer_file: str, encoder: WordEncoder) -> None:
+    """Keep the words met first, which are the most common ones, and let the rest go with the task."""
+    _COMMON.clear()
+    _COMMON[tokenizer_file] = dict(islice(encoder.known.items(), KEPT_WORDS))
 
 
 def _place(tokenizer_file: str, end_token: int):
     """Encode a partition's documents and lay them end to end."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, at = worker_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, at = _task_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         end = np.array([end_token], "<u4").tobytes()
         for batch in (part for whole in batches for part in slices(whole)):
             ids = [encoder.encode(text or "") + end for text in batch.column(1).to_pylist()]
@@ -120,7 +125,7 @@ def _place(tokenizer_file: str, end_token: int):
                     [batch.column(0), pa.array([part] * len(ids), pa.int32()), pa.array(starts), pa.array(sizes),
                      pa.array([narrow] * len(ids)), pa.array(held, pa.binary())],
                     names=["id", "part", "at", "size", "narrow", "tokens"])
-        encoder.rest()
+        _keep_common(tokenizer_file, encoder)
     return place
 
 

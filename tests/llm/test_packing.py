@@ -62,5 +62,4 @@ def test_forgotten_words_are_encoded_alike(monkeypatch):
     monkeypatch.setattr(packing, "KNOWN_WORDS", 3)
     tokenizer, encoder = Tokenizer.from_file(FILE), WordEncoder(FILE)
     for text in [*filter(None, texts()), *filter(None, texts())]:
-        encoder.rest()
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
