@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -24,20 +24,41 @@ from careday.session import checkpoint_root
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
-#: Distinct words whose tokens a task remembers, and as many older ones.
+#: Distinct strings whose tokens a task remembers, and as many older ones.
 KNOWN_WORDS = 120_000
 #: Words that a Python worker keeps between tasks, when its memory may be needed elsewhere.
 KEPT_WORDS = 50_000
 
-_LETTERS_AND_MARKS = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;?!]*)")
+#: Characters that the shortcut handles: printable ASCII, common white space and Latin-1 letters.
+_OTHER_CHARACTER = re.compile("[^ -~\\t\\n\\rÀ-ÖØ-öø-ÿ]")
+#: How the tokenizer splits lower-case text of those characters before it applies its merges.
+_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\\sa-z0-9ß-öø-ÿ]+")
+
+
+class Remembered(dict):
+    """Token ids by string, worked out when first asked for; when many are known, those not seen for long go."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= KNOWN_WORDS:
+            self.older = dict(self)
+            self.clear()
+        ids = self[part] = self.older.get(part) or self.encode(part)
+        return ids
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that treats every white-space separated word by itself.
+    """Encodes texts with a tokenizer that lower-cases them and treats every word by itself.
 
-    A word is encoded once and then looked up.  When many words are known, those not
-    seen for long are forgotten.  Words of plain letters go straight to the tokenizer's
-    model; any other word takes the tokenizer's whole course.
+    Texts are split into words, numerals and marks.  Each of these parts goes to the
+    tokenizer's model once and is then looked up; when many are known, those not seen
+    for long are forgotten.  Whatever the shortcut does not handle (rare characters,
+    special tokens) takes the tokenizer's whole course, one white-space separated
+    word at a time.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -46,48 +67,36 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
         self.spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.known: dict[str, bytes] = {"": b""}
-        self.older: dict[str, bytes] = {}
-        self.plain = True  # while it is tried out
-        self.plain = self._lowers_and_splits()
-        self.known = {"": b""}
-
-    def _lowers_and_splits(self) -> bool:
-        """Whether the shortcut for plain words gives the tokenizer's own result."""
-        probes = ["Straßen,", "the.", "ÉTÉ?!", "Ñandú", "A", "to;:"]
-        return all(self._plain(word) == np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes() for word in probes)
-
-    def _plain(self, word: str) -> bytes | None:
-        """The tokens of plain letters with or without marks after them: those of the lower-case letters, then of the marks."""
-        parts = _LETTERS_AND_MARKS.fullmatch(word)
-        if not parts:
-            return None
-        letters, marks = parts[1].lower(), parts[2]
-        if letters == word:
-            return self._tokens(letters if letters.isascii() else self.spell(letters)[0][0])
-        return self._ids(letters) + (self._ids(marks) if marks else b"")
-
-    def _tokens(self, spelled: str) -> bytes:
+        self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.parts = Remembered(self._model_ids)
+        self.words = Remembered(self._whole_course)
+        self.splits = self._splits_alike()
+
+    def _splits_alike(self) -> bool:
+        """Whether the shortcut gives the tokenizer's own result."""
+        probe = "The Straßen, ÉTÉ?! Ñandú'll A1b23 to;: it's 'So'&$%*() ''s a#@-_/ b~^`|{}[]<=>+\\\"\n\tdon'T x'y"
+        return b"".join(map(self._model_ids, _PARTS.findall(probe.lower()))) == self._whole_course(probe)
+
+    def _model_ids(self, part: str) -> bytes:
+        spelled = part if part.isascii() else self.spell(part)[0][0]
         return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(spelled)])
 
-    def _ids(self, word: str) -> bytes:
-        return self.known.get(word) or self.known.setdefault(word, self.older.get(word) or self._encode(word))
+    def _whole_course(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _handles(self, text: str, lower: str) -> bool:
+        return self.splits and not _OTHER_CHARACTER.search(text) and not any(token in lower for token in self.special)
 
-    def _encode(self, word: str) -> bytes:
-        ids = self._plain(word) if self.plain else None
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes() if ids is None else ids
+    def _encode_parts(self, lower: str) -> bytes:
+        return b"".join(map(self.parts.__getitem__, _PARTS.findall(lower)))
 
     def encode(self, text: str) -> bytes:
         """The text's token ids, as little-endian unsigned 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
-        found = list(map(self.known.get, words))
-        if None in found:
-            if len(self.known) > KNOWN_WORDS:
-                self.known, self.older = {"": b""}, self.known
-            for at, ids in enumerate(found):
-                if ids is None:
-                    found[at] = self._ids(words[at])
-        return b"".join(found)
+        lower = text.lower()
+        if self._handles(text, lower):
+            return self._encode_parts(lower)
+        return b"".join([self._encode_parts(low) if self._handles(word, low) else self.words[word]
+                         for word in text.replace("\n", " ").split(" ") for low in [word.lower()]])
 
 
 #: Tokens of common words by tokenizer file, kept by a Python worker from task to task.
@@ -96,14 +105,14 @@ _COMMON: dict[str, dict[str, bytes]] = {}
 
 def _task_encoder(tokenizer_file: str) -> WordEncoder:
     encoder = WordEncoder(tokenizer_file)
-    encoder.known |= _COMMON.get(tokenizer_file, {})
+    encoder.parts |= _COMMON.get(tokenizer_file, {})
     return encoder
 
 
 def _keep_common(tokenizer_file: str, encoder: WordEncoder) -> None:
     """Keep the words met first, which are the most common ones, and let the rest go with the task."""
     _COMMON.clear()
-    _COMMON[tokenizer_file] = dict(islice(encoder.known.items(), KEPT_WORDS))
+    _COMMON[tokenizer_file] = dict(islice(encoder.parts.items(), KEPT_WORDS))
 
 
 def _place(tokenizer_file: str, end_token: int):
