@@ -23,7 +23,7 @@ def texts():
 
 def test_words_encode_as_the_tokenizer_does():
     tokenizer, encoder = Tokenizer.from_file(FILE), WordEncoder(FILE)
-    assert encoder.plain
+    assert encoder.splits
     for text in filter(None, texts()):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -63,3 +63,12 @@ def test_forgotten_words_are_encoded_alike(monkeypatch):
     tokenizer, encoder = Tokenizer.from_file(FILE), WordEncoder(FILE)
     for text in [*filter(None, texts()), *filter(None, texts())]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_marks_special_tokens_and_rare_characters_encode_as_the_tokenizer_does():
+    tokenizer, encoder = Tokenizer.from_file(FILE), WordEncoder(FILE)
+    pieces = ["It's", "don'T", "''s", "a&&&", "<|endoftext|>", "x<|ENDOFTEXT|>y", "<|", "e\u0301", "\u03a3", "\u0130", "\xb2", "12", "\x1c", "\r", "\n", " ", "\u2019s", "\xdf"]
+    for first in pieces:
+        for second in pieces:
+            for text in (first + second, f"{first} {second}", f"a{first}{second}1"):
+                assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
