@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -51,6 +52,15 @@ class Remembered(dict):
         return ids
 
 
+def _model_ids(model, spell: Callable, part: str) -> bytes:
+    spelled = part if part.isascii() else spell(part)[0][0]
+    return b"".join([token.id.to_bytes(4, "little") for token in model.tokenize(spelled)])
+
+
+def _whole_course(tokenizer, word: str) -> bytes:
+    return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that lower-cases them and treats every word by itself.
 
@@ -64,25 +74,18 @@ class WordEncoder:
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer, pre_tokenizers
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.model = self.tokenizer.model
-        self.spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.tokenizer = tokenizer = Tokenizer.from_file(tokenizer_file)
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.parts = Remembered(self._model_ids)
-        self.words = Remembered(self._whole_course)
+        # Neither refers to this object, so a task's memory is free as soon as the task ends.
+        self.parts = Remembered(partial(_model_ids, tokenizer.model, spell))
+        self.words = Remembered(partial(_whole_course, tokenizer))
         self.splits = self._splits_alike()
 
     def _splits_alike(self) -> bool:
         """Whether the shortcut gives the tokenizer's own result."""
         probe = "The Straßen, ÉTÉ?! Ñandú'll A1b23 to;: it's 'So'&$%*() ''s a#@-_/ b~^`|{}[]<=>+\\\"\n\tdon'T x'y"
-        return b"".join(map(self._model_ids, _PARTS.findall(probe.lower()))) == self._whole_course(probe)
-
-    def _model_ids(self, part: str) -> bytes:
-        spelled = part if part.isascii() else self.spell(part)[0][0]
-        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(spelled)])
-
-    def _whole_course(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return b"".join(map(self.parts.encode, _PARTS.findall(probe.lower()))) == self.words.encode(probe)
 
     def _handles(self, text: str, lower: str) -> bool:
         return self.splits and not _OTHER_CHARACTER.search(text) and not any(token in lower for token in self.special)
@@ -118,6 +121,7 @@ def _keep_common(tokenizer_file: str, encoder: WordEncoder) -> None:
 def _place(tokenizer_file: str, end_token: int):
     """Encode a partition's documents and lay them end to end."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # what earlier tasks of this worker left
         encoder, part, at = _task_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         end = np.array([end_token], "<u4").tobytes()
         for batch in (part for whole in batches for part in slices(whole)):
@@ -135,6 +139,7 @@ def _place(tokenizer_file: str, end_token: int):
                      pa.array([narrow] * len(ids)), pa.array(held, pa.binary())],
                     names=["id", "part", "at", "size", "narrow", "tokens"])
         _keep_common(tokenizer_file, encoder)
+        pa.default_memory_pool().release_unused()
     return place
 
 
