@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from careday.operators.joins import frequent_keys, join_latest, spread_join
+from careday.plans import vitals
 from careday.plans.ranges import RANGE, ReferenceRanges
 from careday.plans.treatment import latest_labs_at_orders, overlapping_drugs
 from careday.plans.vitals import abnormal_spells, time_weighted_means
@@ -115,3 +116,13 @@ def test_ranges_stay_within_their_error_in_any_split(spark, scratch):
         for name, q in RANGE.items():
             assert sum(x < r[name] for x in numbers) / len(numbers) <= q + 0.01
             assert sum(x <= r[name] for x in numbers) / len(numbers) >= q - 0.01
+
+
+def test_more_readings_take_more_tasks_not_larger_ones(spark, monkeypatch):
+    """Made-up readings of 40 items, each item's within one task."""
+    events = frame(spark, "chartevents", [{"subject_id": 1, "hadm_id": 10, "itemid": k % 40, "charttime": ts(f"2150-01-01 {k // 40:02d}:00"), "valuenum": 1.0}
+                                          for k in range(800)])
+    monkeypatch.setattr(vitals, "TASK_ROWS", 20)
+    placed = vitals.readings(events).select("itemid", F.spark_partition_id().alias("task")).distinct()
+    assert placed.count() == 40
+    assert vitals.readings(events).rdd.getNumPartitions() == 40
