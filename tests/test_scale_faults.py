@@ -69,6 +69,13 @@ def test_csv_export_keeps_empty_text_apart_from_null(spark, scratch):
     assert sorted(map(tuple, read_csv_export(spark, f"{scratch}/csv", rows.schema).collect())) == [(1, ""), (2, None), (3, ' a,"b"\n ')]
 
 
+def test_csv_export_keeps_every_text(spark, scratch):
+    """Also the control character that marks empty text in raw extracts, and empty fields of other types."""
+    rows = spark.createDataFrame([(1, "\x01", None), (None, "null", ts("2030-03-02 01:02:03")), (3, "", None)], "k long, v string, t timestamp_ntz")
+    export_csv(rows, f"{scratch}/csv")
+    assert sorted(map(str, read_csv_export(spark, f"{scratch}/csv", rows.schema).collect())) == sorted(map(str, rows.collect()))
+
+
 def test_microbiology_falls_back_to_text_and_to_the_chart_date(spark):
     from careday.plans.microbiology import microbiology_by_day
     bounds = spark.createDataFrame([(1, 10, ts("2030-03-01").date(), 9)], "subject_id long, hadm_id long, admit_date date, last_day int")
