@@ -3,7 +3,9 @@
 Words are hashed to embeddings; a word too rare to learn from is represented by
 its first letters, or by nothing if those are rare as well.  Filters of several widths slide over them, and
 each filter's strongest response in the whole text feeds a logistic output.  The
-network starts from random numbers and is trained with numpy.  Its thresholds are calibrated for each language,
+network starts from random numbers.  It learns from every labelled text: many tasks
+train it side by side, each on a share of the texts, and their networks are averaged
+after each round.  Its thresholds are calibrated for each language,
 which is recognised from the text; a score of one half is the threshold.
 """
 
@@ -12,6 +14,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,12 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careday.llm.arrow import texts_of
+from careday.llm.arrow import slices, texts_of
 from careday.llm.decontaminate import words_of
-from careday.llm.labelled import in_fold, labelled_sample
+from careday.llm.labelled import in_fold
+from careday.session import job_folder
 
-#: Labelled documents of each class that are used at most.
-FITTED_PER_CLASS = 3000
+#: Texts that a task learns from before the networks of all tasks are averaged.
+TASK_TEXTS = 3000
+#: The words and first letters that are learned: the most common ones, as far as the network has room.
+VOCABULARY = 100_000
 EMBEDDING = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8
@@ -69,9 +75,13 @@ class WordRows(dict):
         return ids
 
 
+def _names(text: bytes) -> set[int]:
+    return {name for word in set(words_of(text)) for name in _hashes(word)}
+
+
 def common_hashes(texts: list[bytes]) -> dict[int, int]:
     """A row for every hash that stands in enough texts to learn from."""
-    counts = Counter(name for text in texts for name in {name for word in set(words_of(text)) for name in _hashes(word)})
+    counts = Counter(name for text in texts for name in _names(text))
     return {name: row for row, name in enumerate(sorted(name for name, n in counts.items() if n >= LEAST_TEXTS), 1)}
 
 
@@ -108,7 +118,7 @@ class ToxicityModel:
 class _Network:
     """Training by small batches with step sizes adapted to each parameter (Adam)."""
 
-    def __init__(self, rows: int, seed: int = 0):
+    def __init__(self, rows: int, seed: int | list[int] = 0):
         self.random = np.random.default_rng(seed)
         draw = lambda spread, *shape: self.random.normal(0, spread, shape).astype(np.float32)
         self.embedding = draw(0.1, rows, EMBEDDING)
@@ -121,6 +131,18 @@ class _Network:
         self.mean, self.square = ([np.zeros_like(x) for x in self.values] for _ in range(2))
         self.steps = 0
 
+    def flat(self) -> np.ndarray:
+        """All numbers of the network and of its steps so far, in rows as wide as the embedding."""
+        numbers = np.concatenate([x.ravel() for x in (*self.values, *self.mean, *self.square)])
+        return np.pad(numbers, (0, -len(numbers) % EMBEDDING)).reshape(-1, EMBEDDING)
+
+    def load(self, rows: np.ndarray) -> None:
+        """Take the numbers from ``flat``."""
+        at = 0
+        for x in (*self.values, *self.mean, *self.square):
+            x[...] = rows.ravel()[at:at + x.size].reshape(x.shape)
+            at += x.size
+
     def taps(self) -> list[np.ndarray]:
         return [self.embedding @ filters[k] for width, filters in zip(WIDTHS, self.filters) for k in range(width)]
 
@@ -173,10 +195,14 @@ def _language_words(texts: list[np.ndarray], languages: list[str], rows: int) ->
     counts = np.full((rows, len(names)), 0.1, np.float32)
     for ids, language in zip(texts, languages):
         np.add.at(counts[:, names.index(language)], ids[ids > 0], 1)
+    return _evidence(counts), names
+
+
+def _evidence(counts: np.ndarray) -> np.ndarray:
     share = counts / counts.sum(axis=0)
     evidence = np.log(share / share.mean(axis=1, keepdims=True)).astype(np.float32)
     evidence[0] = 0
-    return evidence, names
+    return evidence
 
 
 def _best_threshold(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
@@ -190,6 +216,17 @@ def _best_threshold(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray)
     return float(edges[cut] + edges[cut + 1]) / 2
 
 
+def _calibrate(model: ToxicityModel, spoken: np.ndarray, labels: np.ndarray, logits: np.ndarray, texts: np.ndarray, toxic_share: float) -> None:
+    """Set each language's threshold from judged texts; every entry stands for a number of ``texts``."""
+    share = min(max(toxic_share, 1e-3), 1 - 1e-3)
+    weights = texts * np.where(labels == 1, share / max(1, (texts * labels).sum()), (1 - share) / max(1, (texts * (1 - labels)).sum()))
+    for language in range(len(model.thresholds)):
+        own = spoken == language
+        if len(set(labels[own].tolist())) < 2:
+            own = np.ones(len(labels), bool)
+        model.thresholds[language] = _best_threshold(logits[own], labels[own], weights[own])
+
+
 def fit_toxicity(rows: list[tuple[int, bytes, str]], toxic_share: float, epochs: int = EPOCHS) -> ToxicityModel:
     """Fit the network to (label, text, language) rows; ``toxic_share`` is the share of toxic texts to expect.
 
@@ -203,7 +240,7 @@ def fit_toxicity(rows: list[tuple[int, bytes, str]], toxic_share: float, epochs:
     hashes = common_hashes([rows[k][1] for k in fitted])
     words = WordRows(hashes)
     texts = [words.of(text) for _, text, _ in rows]
-    languages, names = _language_words(texts, [language for _, _, language in rows], len(hashes) + 1)
+    languages, _ = _language_words(texts, [language for _, _, language in rows], len(hashes) + 1)
     network = _Network(len(hashes) + 1)
     model = network.model(hashes, languages)
     if len(set(labels.tolist())) < 2:
@@ -222,23 +259,138 @@ def fit_toxicity(rows: list[tuple[int, bytes, str]], toxic_share: float, epochs:
         loss, found = judged(now)
         if loss < least:
             model, least, logits = now, loss, found
-    spoken = np.array([model.language(texts[k]) for k in held])
-    share = min(max(toxic_share, 1e-3), 1 - 1e-3)
-    weights = np.where(labels[held] == 1, share / max(1, labels[held].sum()), (1 - share) / max(1, (1 - labels[held]).sum()))
-    for language in range(len(names)):
-        own = spoken == language
-        if len(set(labels[held][own].tolist())) < 2:
-            own = np.ones(len(held), bool)
-        model.thresholds[language] = _best_threshold(logits[own], labels[held][own], weights[own])
+    _calibrate(model, np.array([model.language(texts[k]) for k in held]), labels[held], logits, np.ones(len(held)), toxic_share)
     return model
 
 
+def _common_in(texts: DataFrame) -> dict[int, int]:
+    """``common_hashes`` of a column of texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter(name for batch in batches for text in texts_of(batch.column(0)) for name in _names(text or b""))
+        yield pa.RecordBatch.from_pydict({"name": pa.array(counts.keys(), pa.int64()), "n": pa.array(counts.values(), pa.int64())})
+
+    counted = texts.mapInArrow(count, "name long, n long").groupBy("name").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_TEXTS)
+    return {name: row for row, name in enumerate(sorted(r.name for r in counted.orderBy(F.desc("n"), "name").limit(VOCABULARY).collect()), 1)}
+
+
+def _ids(column: pa.Array) -> Iterator[np.ndarray]:
+    """Each text's rows of the embedding, as ``_encoded`` stores them."""
+    return (np.frombuffer(ids, np.int32) for ids in texts_of(column))
+
+
+def _encoded(spark: SparkSession, docs: DataFrame, hashes: dict[int, int]) -> DataFrame:
+    """The documents (id, text, language) with the embedding's rows of their words in place of the text."""
+    held = spark.sparkContext.broadcast(hashes)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordRows(held.value)
+        for batch in (part for whole in batches for part in slices(whole)):
+            ids = pa.array([words.of(text or b"").astype(np.int32).tobytes() for text in texts_of(batch.column(1))], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids, batch.column(2)], names=["id", "ids", "language"])
+
+    return docs.mapInArrow(encode, f"id {docs.schema['id'].dataType.simpleString()}, ids binary, language string")
+
+
+def _spoken(texts: DataFrame, names: list[str], rows: int) -> np.ndarray:
+    """``_language_words`` of encoded texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(names), rows), np.int64)
+        for batch in batches:
+            for ids, language in zip(_ids(batch.column(0)), batch.column(1).to_pylist()):
+                np.add.at(counts[names.index(language)], ids, 1)
+        language, row = np.nonzero(counts)
+        yield pa.RecordBatch.from_pydict({"language": language, "row": row, "n": counts[language, row]})
+
+    counts = np.full((rows, len(names)), 0.1, np.float32)
+    found = texts.select("ids", "language").mapInArrow(count, "language long, row long, n long").groupBy("row", "language").agg(F.sum("n").alias("n"))
+    for row, language, n in found.where("row > 0").collect():
+        counts[row, language] += n
+    return _evidence(counts)
+
+
+def _averaged_round(spark: SparkSession, texts: DataFrame, network: _Network) -> None:
+    """Every share of the texts trains a copy of the network; each number becomes the mean of the copies that changed it."""
+    held = spark.sparkContext.broadcast(network.flat())
+    rows, steps = len(network.embedding), network.steps
+
+    def learn(share: pa.Table) -> pa.Table:
+        share = share.sort_by([("place", "ascending"), ("label", "ascending")])
+        copy = _Network(rows, seed=[steps, share["share"][0].as_py()])
+        copy.load(held.value)
+        copy.steps = steps
+        ids, labels = [x for chunk in share["ids"].chunks for x in _ids(chunk)], share["label"].to_numpy()
+        for batch in np.array_split(copy.random.permutation(len(ids)), -(-len(ids) // BATCH)):
+            copy.learn([ids[k] for k in batch], labels[batch])
+        values = copy.flat()
+        changed = np.flatnonzero((values != held.value).any(axis=1))
+        return pa.table({"row": changed, **{f"v{k}": values[changed, k].astype(float) for k in range(EMBEDDING)}})
+
+    numbers = [f"v{k}" for k in range(EMBEDDING)]
+    changed = texts.groupBy("share").applyInArrow(learn, ", ".join(["row long", *(f"{v} double" for v in numbers)]))
+    means = changed.groupBy("row").agg(*[F.avg(v).alias(v) for v in numbers]).toPandas()
+    values = held.value.copy()
+    values[means["row"].to_numpy()] = means[numbers].to_numpy()
+    network.load(values)
+    network.steps += TASK_TEXTS // BATCH
+    held.unpersist()
+
+
+def _judged(spark: SparkSession, texts: DataFrame, model: ToxicityModel) -> np.ndarray:
+    """How many texts of each label and recognised language have which logit, in hundredths: rows of (language, label, logit, texts)."""
+    held = spark.sparkContext.broadcast(model)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(held.value.language(ids), round(100 * max(-50.0, min(50.0, held.value.logit(ids))))) for ids in _ids(batch.column(0))]
+            language, logit = np.array(found, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(language), batch.column(1).cast(pa.int64()), pa.array(logit)], names=["language", "label", "logit"])
+
+    counted = texts.select("ids", "label").mapInArrow(judge, "language long, label long, logit long").groupBy("language", "label", "logit").count()
+    found = np.array(counted.orderBy("language", "logit", "label").collect(), float).reshape(-1, 4)
+    return found / (1, 1, 100, 1)
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
-                   language_column: str = "lang", per_class: int = FITTED_PER_CLASS) -> ToxicityModel:
-    """Fit a model to a bounded sample of the labelled documents (see ``labelled_sample``)."""
-    rows = labelled_sample(docs, labels, label_column, per_class, id_column, text_column, (language_column,))
-    share = labels.agg(F.avg(F.col(label_column).cast("double"))).first()[0]
-    return fit_toxicity([(row.label, row.text.encode(), row[language_column] or "") for row in rows], share or 0.0)
+                   language_column: str = "lang") -> ToxicityModel:
+    """Fit a model to all labelled documents, of which one in five is kept from training as in ``fit_toxicity``.
+
+    Few texts are learned from several times; of many, each round takes another part, until
+    all had their turn.  The driver holds the network and counts, never texts.
+    """
+    spark = docs.sparkSession
+    known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).where("label IN (0, 1)").distinct()
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"),
+                        F.coalesce(F.col(language_column).cast("string"), F.lit("")).alias("language")).where("text IS NOT NULL")
+    share, total = known.agg(F.avg("label"), F.count("*")).first()
+    hashes = _common_in(texts.join(known, "id", "left_semi").select("text"))
+    parts = min(EPOCHS, max(1, total // TASK_TEXTS))
+    shares = parts * max(1, round(total / parts / TASK_TEXTS))
+    place = F.xxhash64(F.lit("place"), "id")
+    folder = f"{job_folder(spark, 'toxicity')}/texts"
+    (_encoded(spark, texts, hashes).join(known, "id").withColumn("place", place).withColumn("share", F.pmod(F.shiftright("place", 8), F.lit(shares)))
+     .withColumn("part", F.when(F.pmod("place", F.lit(5)) == 0, -1).otherwise(F.col("share") % parts)).drop("id")
+     .write.partitionBy("part").parquet(folder))
+    stored = spark.read.schema("ids binary, language string, label int, place long, share long, part int").parquet(folder)
+    fitted, held = stored.where("part >= 0"), stored.where("part < 0")
+    names = sorted(r.language for r in stored.select("language").distinct().collect()) or [""]
+    languages = _spoken(fitted, names, len(hashes) + 1)
+    network = _Network(len(hashes) + 1)
+    model = network.model(hashes, languages)
+    if stored.select("label").distinct().count() < 2:
+        model.output, model.offset = np.zeros_like(model.output), -4.0
+        return model
+    least, judged = math.inf, np.zeros((0, 4))
+    for _ in range(-(-EPOCHS // parts)):
+        for part in range(parts):
+            _averaged_round(spark, stored.where(F.col("part") == part), network)
+        now = network.model(hashes, languages)
+        found = _judged(spark, held, now)
+        loss = float((np.logaddexp(0, np.where(found[:, 1] == 1, -found[:, 2], found[:, 2])) * found[:, 3]).sum())
+        if loss < least:
+            model, least, judged = now, loss, found
+    if len(judged):
+        _calibrate(model, judged[:, 0], judged[:, 1].astype(int), judged[:, 2], judged[:, 3], share)
+    return model
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:

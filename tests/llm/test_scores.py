@@ -96,3 +96,16 @@ def test_quality_of_given_held_out_texts(spark, data_root):
     rows = scored.where("held_out").join(labels, "doc_id").groupBy("quality").agg({"predicted": "avg"}).collect()
     kept = dict(map(tuple, rows))
     assert kept[1] > 0.97 and kept[0] < 0.08
+
+
+def test_every_labelled_text_is_learned_from(spark, monkeypatch):
+    """The insults of the second language stand only in the last texts, long ones, beyond what one task learns from."""
+    monkeypatch.setattr(toxicity, "TASK_TEXTS", 150)
+    rows = [(label, text.decode(), language) for kind, label in (("plain", 0), ("toxic", 1)) for text, language in texts(kind, 600, 6)]
+    rows = [(i, label, text + " ." * 16_000 if language == "bb" and label else text, language) for i, (label, text, language) in enumerate(rows)]
+    table = spark.createDataFrame(rows, "doc_id long, toxic int, text string, lang string")
+    model = toxicity.train_toxicity(table.drop("toxic"), table.select("doc_id", "toxic"))
+    words = toxicity.WordRows(model.rows)
+    clean, toxic = (np.array([model.score(words.of(text)) for text, _ in texts(kind, 150, 7)]) for kind in ("plain", "toxic"))
+    assert (clean < toxicity.THRESHOLD).mean() > 0.95
+    assert (toxic >= toxicity.THRESHOLD).mean() > 0.95
