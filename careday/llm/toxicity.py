@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from careday.llm.arrow import slices, texts_of
 from careday.llm.decontaminate import words_of
 from careday.llm.labelled import in_fold
+from careday.operators.codes import bounded_broadcast
 from careday.session import job_folder
 
 #: Texts that a task learns from before the networks of all tasks are averaged.
@@ -279,16 +280,16 @@ def _ids(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _encoded(spark: SparkSession, docs: DataFrame, hashes: dict[int, int]) -> DataFrame:
-    """The documents (id, text, language) with the embedding's rows of their words in place of the text."""
+    """The documents (id, text, language, label) with the embedding's rows of their words in place of the text."""
     held = spark.sparkContext.broadcast(hashes)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordRows(held.value)
         for batch in (part for whole in batches for part in slices(whole)):
             ids = pa.array([words.of(text or b"").astype(np.int32).tobytes() for text in texts_of(batch.column(1))], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids, batch.column(2)], names=["id", "ids", "language"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids, *batch.columns[2:]], names=["id", "ids", "language", "label"])
 
-    return docs.mapInArrow(encode, f"id {docs.schema['id'].dataType.simpleString()}, ids binary, language string")
+    return docs.mapInArrow(encode, f"id {docs.schema['id'].dataType.simpleString()}, ids binary, language string, label int")
 
 
 def _spoken(texts: DataFrame, names: list[str], rows: int) -> np.ndarray:
@@ -303,8 +304,8 @@ def _spoken(texts: DataFrame, names: list[str], rows: int) -> np.ndarray:
 
     counts = np.full((rows, len(names)), 0.1, np.float32)
     found = texts.select("ids", "language").mapInArrow(count, "language long, row long, n long").groupBy("row", "language").agg(F.sum("n").alias("n"))
-    for row, language, n in found.where("row > 0").collect():
-        counts[row, language] += n
+    row, language, n = (column.to_numpy() for column in found.where("row > 0").toArrow().columns)
+    counts[row, language] += n
     return _evidence(counts)
 
 
@@ -327,9 +328,10 @@ def _averaged_round(spark: SparkSession, texts: DataFrame, network: _Network) ->
 
     numbers = [f"v{k}" for k in range(EMBEDDING)]
     changed = texts.groupBy("share").applyInArrow(learn, ", ".join(["row long", *(f"{v} double" for v in numbers)]))
-    means = changed.groupBy("row").agg(*[F.avg(v).alias(v) for v in numbers]).toPandas()
+    means = changed.groupBy("row").agg(*[F.avg(v).cast("float").alias(v) for v in numbers]).toArrow()
     values = held.value.copy()
-    values[means["row"].to_numpy()] = means[numbers].to_numpy()
+    for k, name in enumerate(numbers):
+        values[means["row"].to_numpy(), k] = means[name].to_numpy()
     network.load(values)
     network.steps += TASK_TEXTS // BATCH
     held.unpersist()
@@ -362,12 +364,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"),
                         F.coalesce(F.col(language_column).cast("string"), F.lit("")).alias("language")).where("text IS NOT NULL")
     share, total = known.agg(F.avg("label"), F.count("*")).first()
-    hashes = _common_in(texts.join(known, "id", "left_semi").select("text"))
+    texts = texts.join(bounded_broadcast(known), "id")
+    hashes = _common_in(texts.select("text"))
     parts = min(EPOCHS, max(1, total // TASK_TEXTS))
     shares = parts * max(1, round(total / parts / TASK_TEXTS))
     place = F.xxhash64(F.lit("place"), "id")
     folder = f"{job_folder(spark, 'toxicity')}/texts"
-    (_encoded(spark, texts, hashes).join(known, "id").withColumn("place", place).withColumn("share", F.pmod(F.shiftright("place", 8), F.lit(shares)))
+    (_encoded(spark, texts, hashes).withColumn("place", place).withColumn("share", F.pmod(F.shiftright("place", 8), F.lit(shares)))
      .withColumn("part", F.when(F.pmod("place", F.lit(5)) == 0, -1).otherwise(F.col("share") % parts)).drop("id")
      .write.partitionBy("part").parquet(folder))
     stored = spark.read.schema("ids binary, language string, label int, place long, share long, part int").parquet(folder)
