@@ -8,6 +8,9 @@ that was published many times is not taken for a menu.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,16 +58,18 @@ def distinct_pages(docs: DataFrame, site_column: str = "source", text_column: st
     texts = docs.select(F.col(site_column).alias("site"), _page(F.col(text_column)).alias("page"),
                         F.transform(F.split(text_column, r"\s+"), lambda word: F.xxhash64(word)).alias("words")).where("site is not null")
     shingle = lambda word, at: F.xxhash64(word, *[F.get("words", at + k) for k in range(1, SHINGLE_WORDS)])
-    sorted_hashes = texts.select("site", "page", F.sort_array(F.transform("words", shingle)).alias("hashes"))
-    top = lambda value, bits: F.shiftrightunsigned(value, 64 - bits)
-    first_of_bin = lambda value, at: (at == 0) | (top(value, BIN_BITS) != top(F.get("hashes", at - 1), BIN_BITS))
-    least = sorted_hashes.select("site", "page", F.filter("hashes", first_of_bin).alias("least"))
-    bands = F.transform(F.sequence(F.lit(0), F.lit(2**BAND_BITS - 1)), lambda band: F.struct(
-        band.alias("band"), F.filter("least", lambda value: top(value, BAND_BITS) == band).alias("bins")))
-    full = F.filter(bands, lambda band: F.size(band.bins) == 2 ** (BIN_BITS - BAND_BITS))
-    pages = least.select("site", "page", F.transform(full, lambda band: F.xxhash64(band.band, band.bins)).alias("bands"))
+    # Sorted among the hashes, the lower bound of a bin stands right before the bin's smallest hash.  Spark compiles
+    # these searches and sorts once for all of them; it would interpret a filter, hash by hash.
+    bounds = [F.lit((k << 64 - BIN_BITS) - (k >> BIN_BITS - 1 << 64)).cast("long") for k in range(2**BIN_BITS)]
+    hashes = F.sort_array(F.concat(F.transform("words", shingle), F.array(*bounds)))
+    least = texts.select("site", "page", F.array(*[F.get(hashes, F.array_position(hashes, bound).cast("int")) for bound in bounds]).alias("least"))
+    width = 2 ** (BIN_BITS - BAND_BITS)
+    filled = lambda k: F.shiftrightunsigned(F.get("least", F.lit(k)), 64 - BIN_BITS) == k
+    bands = [F.when(reduce(and_, map(filled, range(first, first + width))), F.xxhash64(F.slice("least", first + 1, width)))
+             for first in range(0, 2**BIN_BITS, width)]
+    pages = least.select("site", "page", F.array(*bands).alias("bands"))
     pages = pages.groupBy("site", "page").agg(F.first("bands").alias("bands")).checkpoint()
-    banded = pages.select("site", "page", F.explode("bands").alias("band"))
+    banded = pages.select("site", "page", F.explode("bands").alias("band")).where("band is not null")
     firsts = banded.groupBy("site", "band").agg(F.min("page").alias("original"), F.count("*").alias("n")).where("n > 1")
     copies = banded.join(firsts, ["site", "band"]).groupBy("site", "page").agg(F.min("original").alias("original"))
     return (pages.select("site", "page").join(copies, ["site", "page"], "left")
@@ -90,7 +95,7 @@ def boilerplate_lines(docs: DataFrame, site_column: str = "source", text_column:
     distinct = distinct_pages(docs, site_column, text_column)
     sizes = distinct.groupBy("site").agg(F.count_distinct("original").alias("pages"))
     pages = docs.select(F.col(site_column).alias("site"), F.col(text_column).alias("text")).where("site is not null")
-    keys = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda line: _bare(line) != ""), _key))
+    keys = F.transform(F.array_distinct(F.array_remove(F.transform(F.split("text", "\n"), _bare), "")), _hashed)
 
     def common(seen: DataFrame) -> DataFrame:
         held = seen.groupBy("site", "line").agg(F.count("*").alias("holding")).where(F.col("holding") >= least_pages)

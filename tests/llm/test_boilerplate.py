@@ -63,3 +63,12 @@ def test_blank_lines_with_carriage_returns_stay(spark):
     texts = [(f"page {k}\r\n\r\nown {k}\r\nMenu\r\n \t\r\nend {k}", "site") for k in range(20)]
     kept = drop_boilerplate(spark.createDataFrame(texts, "text string, source string")).collect()
     assert {r.text for r in kept} == {f"page {k}\r\n\r\nown {k}\r\n \t\r\nend {k}" for k in range(20)}
+
+
+def test_hashes_and_lines_are_not_filtered_one_by_one(spark, monkeypatch):
+    """Spark interprets the condition of an array filter, which is slow for every word and line of a corpus."""
+    docs = spark.createDataFrame([("a", "some words"), ("a", None), (None, "x")], "source string, text string")
+    plans, store = [], type(docs).checkpoint
+    monkeypatch.setattr(type(docs), "checkpoint", lambda self: plans.append(self._jdf.queryExecution().toString()) or store(self))
+    assert boilerplate.boilerplate_lines(docs).collect() == []
+    assert len(plans) == 3 and not any(" filter(" in plan for plan in plans)
